@@ -429,3 +429,32 @@ def feed_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = violations.select("page_id", "record_no").distinct()
     ws.write(typed.join(keys, ["page_id", "record_no"], "left_anti"), "feed/accepted")
     return violations
+
+
+# Incremental tables
+
+def monthly_append_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit every landed sold file in landing order into the per-month combined table."""
+    from abode.plans.workspace import Workspace
+    from abode.streaming.incremental import MonthlyAppendTable
+    ws = Workspace(spark, name="append")
+    table = MonthlyAppendTable(spark, ws.location("sold"), SOLD)
+    extract = read_table(spark, data_dir, "sold_extract")
+    table.run(extract, read_table(spark, data_dir, "landed_files"))
+    return table.table(extract.drop(*SOLD.combine_drop))
+
+
+CURRENT_STATE_COLUMNS = ("ListingKey", "source_file")
+
+
+def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every landed listing file in landing order into the current-state table."""
+    from abode.plans.workspace import Workspace
+    from abode.streaming.incremental import CurrentStateTable
+    ws = Workspace(spark, name="current-state")
+    table = CurrentStateTable(spark, ws.location("listings"), LISTINGS)
+    extract = read_table(spark, data_dir, "listing_extract")
+    table.run(extract, read_table(spark, data_dir, "landed_files"))
+    out = table.table()
+    rest = [c for c in out.columns if c not in CURRENT_STATE_COLUMNS]
+    return out.select(*CURRENT_STATE_COLUMNS, *rest)
