@@ -16,6 +16,8 @@ A point is within a polygon when a ray crosses its rings an odd number of times
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,19 @@ def polygon_parts(districts: DataFrame) -> DataFrame:
         F.expr("array_max(transform(edges, e -> greatest(e.y1, e.y2)))").alias("max_y"))
 
 
+@dataclass(frozen=True)
+class DistrictIndex:
+    """The grid of candidate polygons and the cell size it was built with."""
+
+    grid: DataFrame
+    cell_size: float
+
+
+def district_index(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE, cache: bool = False) -> DistrictIndex:
+    grid = district_grid(districts, cell_size)
+    return DistrictIndex(grid.cache() if cache else grid, float(cell_size))
+
+
 def district_grid(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """One row per grid cell (cx, cy): candidate polygons sorted by feature_id, edges cut to the band."""
     s = float(cell_size)
@@ -86,15 +101,12 @@ def _lookup(grid: DataFrame) -> DataFrame:
     return F.broadcast(grid) if edges <= BROADCAST_EDGE_LIMIT else grid
 
 
-def assign_districts(df: DataFrame, grid: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
-                     lat: str = "Latitude", lon: str = "Longitude") -> DataFrame:
+def assign_districts(df: DataFrame, index: DistrictIndex, lat: str = "Latitude",
+                     lon: str = "Longitude") -> DataFrame:
     """Add UnifiedSchoolDistrict and UnifiedSchoolDistrictCounty of the lowest-feature_id
-    district containing each valid point; other rows get nulls. One output row per input row.
-
-    ``grid`` is :func:`district_grid` of the districts, built with the same ``cell_size``.
-    """
-    s = float(cell_size)
-    grid = _lookup(grid)
+    district containing each valid point; other rows get nulls. One output row per input row."""
+    s = index.cell_size
+    grid = _lookup(index.grid)
     valid = valid_coordinates(lat, lon)
     keyed = df.withColumns({
         "__cx": F.when(valid, F.floor(F.col(lon) / s)),

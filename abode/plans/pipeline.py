@@ -162,13 +162,13 @@ class MarketPipeline:
         return boundaries.assert_not_empty(boundaries.unified_districts(self.table("district_features")))
 
     @cached_property
-    def district_grid(self) -> DataFrame:
+    def district_index(self) -> spat.DistrictIndex:
         """The grid index of the districts, shared by both datasets (kept in executor memory)."""
-        return spat.district_grid(self.districts).cache()
+        return spat.district_index(self.districts, cache=True)
 
     def districted(self, ds: str) -> DataFrame:
         def build():
-            df = spat.assign_districts(self.cleaned(ds), self.district_grid)
+            df = spat.assign_districts(self.cleaned(ds), self.district_index)
             out = self._out(df, f"districts/{ds}")
             if self.writes("districts"):
                 self.workspace.write(spat.district_mapping_summary(out, ds), f"districts/{ds}_summary")
