@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from abode.config import IQR_MULTIPLIER, OUTLIER_FIELDS
 from abode.functions.stats import exact_median, exact_quantiles, percent, round_half_even
+from abode.functions.local import rows_frame
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def iqr_thresholds(stats: OutlierStats, dataset: str, spark) -> DataFrame:
                         + [StructField(c, DoubleType()) for c in ("q1", "q3", "iqr", "lower_bound", "upper_bound")]
                         + [StructField(c, LongType()) for c in ("non_missing_count", "missing_count", "outlier_count")]
                         + [StructField("outlier_percent_of_rows", DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    return rows_frame(spark, rows, schema)
 
 
 def outlier_flag_summary(flagged: DataFrame, dataset: str, flags=None) -> DataFrame:
@@ -146,4 +147,4 @@ def before_after_medians(stats: OutlierStats, dataset: str, spark) -> DataFrame:
                         + [StructField(c, LongType()) for c in ("rows_before", "rows_after", "rows_removed")]
                         + [StructField(c, DoubleType()) for c in ("percent_removed", "median_before",
                                                                    "median_after", "median_change")])
-    return spark.createDataFrame(rows, schema)
+    return rows_frame(spark, rows, schema)

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from abode.config import EXTREME_IQR_MULTIPLIER, IQR_MULTIPLIER, MARKET_ANALYSIS_FIELDS, PROFILE_FIELDS
 from abode.functions.stats import exact_median, exact_quantiles, percent
+from abode.functions.local import rows_frame
 
 SUMMARY_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 HISTOGRAM_BINS = 50
@@ -84,7 +85,7 @@ def _values_long(df: DataFrame, fields) -> DataFrame:
 
 
 def _lookup(rows, schema: str, df: DataFrame) -> DataFrame:
-    return F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+    return F.broadcast(rows_frame(df.sparkSession, rows, schema))
 
 
 def extreme_outlier_report(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dict | None = None,
@@ -132,7 +133,7 @@ def _empty_extreme(df, dataset):
                                                                  "high_extreme_outlier_count",
                                                                  "total_extreme_outlier_count")]
                         + [StructField(c, DoubleType()) for c in ("extreme_outlier_pct", "min_value", "max_value")])
-    return df.sparkSession.createDataFrame([], schema)
+    return rows_frame(df.sparkSession, [], schema)
 
 
 def histogram_bins(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dict | None = None,
@@ -149,7 +150,7 @@ def histogram_bins(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: di
         edges.append((f, lo, hi, (hi - lo) / bins))
     spark = df.sparkSession
     if not edges:
-        return spark.createDataFrame([], "dataset string, field string, bin int, bin_start double, "
+        return rows_frame(spark, [], "dataset string, field string, bin int, bin_start double, "
                                          "bin_end double, count bigint")
     spec = _lookup(edges, "field string, lo double, hi double, w double", df)
     binned = (_values_long(df, [e[0] for e in edges]).join(spec, "field")
@@ -177,7 +178,7 @@ def boxplot_stats(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dic
         rows.append((f, float(q1), float(med), float(q3), float(iqr), q1 - multiplier * iqr, q3 + multiplier * iqr))
     spark = df.sparkSession
     if not rows:
-        return spark.createDataFrame([], "dataset string, field string, q1 double, median double, q3 double, "
+        return rows_frame(spark, [], "dataset string, field string, q1 double, median double, q3 double, "
                                          "iqr double, whisker_low double, whisker_high double, "
                                          "flier_low_count bigint, flier_high_count bigint")
     spec = _lookup(rows, "field string, q1 double, median double, q3 double, iqr double, lo double, hi double", df)
@@ -252,7 +253,7 @@ def field_groups(df: DataFrame, dataset: str) -> DataFrame:
     """Tag every column as 'market_analysis' or 'metadata_or_support' (from the schema alone)."""
     rows = [(dataset, c, "market_analysis" if c in MARKET_ANALYSIS_FIELDS else "metadata_or_support")
             for c in df.columns]
-    return df.sparkSession.createDataFrame(rows, "dataset string, column string, field_group string")
+    return rows_frame(df.sparkSession, rows, "dataset string, column string, field_group string")
 
 
 def field_group_counts(groups: DataFrame) -> DataFrame:

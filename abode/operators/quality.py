@@ -20,6 +20,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, Int
 from abode.config import (CA_LATITUDE, CA_LONGITUDE, CORE_COLUMNS, DATE_COLUMNS, NUMERIC_COLUMNS,
                           SPARSE_COLUMN_PCT, DatasetSpec)
 from abode.functions.parse import to_date, to_number
+from abode.functions.local import rows_frame
 
 NUMERIC_FLAGS = ("invalid_close_price_flag", "invalid_living_area_flag", "invalid_days_on_market_flag",
                  "invalid_bedrooms_flag", "invalid_bathrooms_flag")
@@ -193,7 +194,7 @@ def _pct(n, total):
 
 
 def _frame(spark: SparkSession, rows, schema: StructType) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    return rows_frame(spark, rows, schema)
 
 
 NULL_PROFILE_SCHEMA = StructType([

@@ -28,6 +28,7 @@ from abode.plans.workspace import Workspace
 from abode.sources import boundaries, landed
 from abode.sources.rates import rates_scan
 from abode.sources.tables import read_table
+from abode.functions.local import rows_frame
 
 
 class MarketPipeline:
@@ -76,7 +77,7 @@ class MarketPipeline:
         def build():
             rows = landed.chosen_files(self.landed_files, DATASETS[ds]).collect()
             landed.assert_months_present(ds, [r.year_month for r in rows])
-            return self.spark.createDataFrame(rows, "dataset string, year_month string, "
+            return rows_frame(self.spark, rows, "dataset string, year_month string, "
                                                     "chosen_file string, ignored_file string")
         return self._once(("chosen", ds), build)
 
@@ -113,7 +114,7 @@ class MarketPipeline:
     def monthly_rates(self) -> DataFrame:
         """The monthly rate table; one row per calendar month, so it is collected once and broadcast."""
         rows = rt.monthly_rates(self.weekly_rates).collect()
-        return self.spark.createDataFrame(rows, rt.MONTHLY_SCHEMA)
+        return rows_frame(self.spark, rows, rt.MONTHLY_SCHEMA)
 
     def month_counts(self, ds: str) -> DataFrame:
         return self._once(("month_counts", ds), lambda: rt.fact_month_counts(self.combined(ds), DATASETS[ds]))

@@ -13,6 +13,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from abode.functions.local import rows_frame
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,4 +54,4 @@ class Workspace:
         rows = []
         for name, path in self.written:
             rows.append((name, path, self.spark.read.parquet(path).count()))
-        return self.spark.createDataFrame(rows, "table string, path string, row_count bigint")
+        return rows_frame(self.spark, rows, "table string, path string, row_count bigint")

@@ -21,6 +21,7 @@ from abode.config import FIRST_MONTH, LAST_MONTH, LISTINGS, SOLD, DatasetSpec
 from abode.operators.combine import is_residential
 from abode.sources.landed import candidate_files
 from abode.streaming.ledger import Ledger, payload
+from abode.functions.local import rows_frame
 
 
 def landed_in_order(landed_files: DataFrame, spec: DatasetSpec, first_month: str = FIRST_MONTH,
@@ -91,7 +92,7 @@ class MonthlyAppendTable:
         """The current combined table (``schema_like`` gives the columns when nothing is committed)."""
         paths = [p for _, _, p in sorted(self.month_state().values(), key=lambda t: t[2])]
         if not paths:
-            return self.spark.createDataFrame([], schema_like.schema)
+            return rows_frame(self.spark, [], schema_like.schema)
         return self.spark.read.parquet(*paths)
 
 

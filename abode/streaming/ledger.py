@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from abode.functions.local import rows_frame
 
 ENTRY_SCHEMA = "seq bigint, unit string, data_path string, payload string"
 
@@ -61,7 +62,7 @@ class Ledger:
         seq = self.next_seq() if seq is None else seq
         row = [(seq, unit, data_path, json.dumps(payload or {}, sort_keys=True))]
         entry = f"{self._entries_path}/{seq:010d}-{uuid.uuid4().hex[:12]}"
-        self.spark.createDataFrame(row, ENTRY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
+        rows_frame(self.spark, row, ENTRY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
         return seq
 
 

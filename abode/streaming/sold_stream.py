@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from abode.config import FIRST_MONTH, LAST_MONTH, SOLD, DatasetSpec
 from abode.operators.combine import is_residential
 from abode.streaming.ledger import Ledger, payload
+from abode.functions.local import rows_frame
 
 _SOLD_NAME = r"^MLSSold([0-9]{6})(_filled)?\.csv$"
 
@@ -80,7 +81,7 @@ def monthly_sales(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Monthly figures from the latest committed snapshot, counting only each month's chosen file."""
     entries = Ledger(spark, ledger_path).entries()
     if not entries:
-        return spark.createDataFrame([], "year_month string, sales_count bigint, priced_count bigint, "
+        return rows_frame(spark, [], "year_month string, sales_count bigint, priced_count bigint, "
                                          "average_close_price double")
     snap = spark.read.parquet(max(entries, key=lambda e: e.seq).data_path)
     chosen = choose_arrived_files(snap)
@@ -119,8 +120,8 @@ def combined_table(spark: SparkSession, ledger_path: str, schema_like: DataFrame
     """The current combined table: committed rows of the file chosen per month among arrived files."""
     entries = Ledger(spark, ledger_path).entries()
     if not entries:
-        return spark.createDataFrame([], schema_like.schema)
+        return rows_frame(spark, [], schema_like.schema)
     files = sorted({f for e in entries for f in payload(e).get("files", [])})
-    chosen = choose_arrived_files(spark.createDataFrame([(f,) for f in files], "source_file string"))
+    chosen = choose_arrived_files(rows_frame(spark, [(f,) for f in files], "source_file string"))
     rows = spark.read.parquet(*[e.data_path for e in entries])
     return rows.join(F.broadcast(chosen.select("source_file")), "source_file", "left_semi")
