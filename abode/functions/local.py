@@ -1,33 +1,16 @@
-"""Small driver-side rows (reports, manifests) as JVM-only DataFrames.
+"""Small driver-side rows (reports, manifests) as DataFrames.
 
-``spark.createDataFrame`` on a Python list plans a Python RDD, so every job
-reading it starts Python workers. Reports built from one-row statistics are
-instead planned as an inline array of literal structs, which stays inside the
-JVM and whole-stage codegen.
+Reports built from one-row statistics hold one row per column, rule or flag, so
+they are created from local rows. (Planning them as inline arrays of literal
+structs keeps them in the JVM but makes analysis of a 60-row report take
+seconds, far more than the local rows cost.)
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-
-def _schema(spark: SparkSession, schema) -> StructType:
-    if isinstance(schema, StructType):
-        return schema
-    return spark.createDataFrame([], schema).schema
 
 
 def rows_frame(spark: SparkSession, rows, schema) -> DataFrame:
     """A DataFrame of ``rows`` (tuples in schema order) with exactly ``schema``."""
-    st = _schema(spark, schema)
-
-    def struct(values):
-        return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, st.fields)])
-
-    rows = list(rows)
-    if not rows:
-        empty = struct([None] * len(st.fields))
-        return spark.range(1).select(F.inline(F.array(empty))).where(F.lit(False))
-    return spark.range(1).select(F.inline(F.array(*[struct(r) for r in rows])))
+    return spark.createDataFrame(list(rows), schema)

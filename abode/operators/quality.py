@@ -124,7 +124,7 @@ class CleaningResult:
     source: DataFrame
     flagged: DataFrame
     removed: Column
-    stats: Row
+    stats: dict
     empty_columns: list[str]
     sparse_columns: list[str]
 
@@ -147,6 +147,32 @@ class CleaningResult:
         return self.stats["__kept"]
 
 
+def _combine_groups(kept: dict | None, removed: dict | None, source_cols, n_rules: int) -> dict:
+    """Statistics over all rows and over kept rows from the two removal groups."""
+    kept, removed = kept or {}, removed or {}
+
+    def total(key):
+        return (kept.get(key) or 0) + (removed.get(key) or 0)
+
+    out = {"__rows": total("__n"), "__kept": kept.get("__n") or 0, "__removed": removed.get("__n") or 0}
+    for i, c in enumerate(source_cols):
+        out[f"nn_{i}"] = total(f"nn_{i}")
+        out[f"nk_{i}"] = kept.get(f"nn_{i}") or 0
+        if f"raw_{i}" in kept or f"raw_{i}" in removed:
+            out[f"raw_{i}"] = total(f"raw_{i}")
+        if c in DATE_COLUMNS:
+            mins = [d[f"min_{i}"] for d in (kept, removed) if d.get(f"min_{i}") is not None]
+            maxs = [d[f"max_{i}"] for d in (kept, removed) if d.get(f"max_{i}") is not None]
+            out[f"min_{i}"] = min(mins) if mins else None
+            out[f"max_{i}"] = max(maxs) if maxs else None
+    for j in range(n_rules):
+        out[f"rule_{j}"] = total(f"rule_{j}")
+    for k in range(len(QUALITY_FLAGS)):
+        out[f"fs_{k}"] = total(f"f_{k}")
+        out[f"ff_{k}"] = kept.get(f"f_{k}") or 0
+    return out
+
+
 def clean_dataset(enriched: DataFrame, spec: DatasetSpec) -> CleaningResult:
     """Coerce, flag and decide the column drops with one aggregate over the input."""
     source_cols = enriched.columns
@@ -159,11 +185,11 @@ def clean_dataset(enriched: DataFrame, spec: DatasetSpec) -> CleaningResult:
     with_raw = enriched.select(
         "*", *[F.col(c).alias(raw[c]) for c in source_cols if c in DATE_COLUMNS or c in NUMERIC_COLUMNS])
     stats_input = add_quality_flags(coerce_types(with_raw))
-    exprs = [F.count("*").alias("__rows"), F.count_if(keep).alias("__kept"),
-             F.count_if(removed).alias("__removed")]
+    # One aggregate grouped by the removal decision: two output rows, and each count
+    # below is taken once instead of once over all rows and once over kept rows.
+    exprs = [F.count("*").alias("__n")]
     for i, c in enumerate(source_cols):
         exprs.append(F.count(F.col(c)).alias(f"nn_{i}"))
-        exprs.append(F.count_if(keep & F.col(c).isNotNull()).alias(f"nk_{i}"))
         if c in DATE_COLUMNS or c in NUMERIC_COLUMNS:
             exprs.append(F.count(F.col(raw[c])).alias(f"raw_{i}"))
         if c in DATE_COLUMNS:
@@ -172,9 +198,10 @@ def clean_dataset(enriched: DataFrame, spec: DatasetSpec) -> CleaningResult:
     for j, (name, expr) in enumerate(rules.items()):
         exprs.append(F.count_if(expr).alias(f"rule_{j}"))
     for k, flag in enumerate(QUALITY_FLAGS):
-        exprs.append(F.count_if(F.col(flag)).alias(f"fs_{k}"))
-        exprs.append(F.count_if(F.col(flag) & keep).alias(f"ff_{k}"))
-    stats = stats_input.agg(*exprs).collect()[0]
+        exprs.append(F.count_if(F.col(flag)).alias(f"f_{k}"))
+    groups = {bool(r["__removed_row"]): r.asDict()
+              for r in stats_input.groupBy(removed.alias("__removed_row")).agg(*exprs).collect()}
+    stats = _combine_groups(groups.get(False), groups.get(True), source_cols, len(rules))
 
     n, kept = stats["__rows"], stats["__kept"]
     empty = [c for i, c in enumerate(source_cols) if c not in CORE_COLUMNS and stats[f"nn_{i}"] == 0]

@@ -112,9 +112,8 @@ class MarketPipeline:
 
     @cached_property
     def monthly_rates(self) -> DataFrame:
-        """The monthly rate table; one row per calendar month, so it is collected once and broadcast."""
-        rows = rt.monthly_rates(self.weekly_rates).collect()
-        return rows_frame(self.spark, rows, rt.MONTHLY_SCHEMA)
+        """The monthly rate table (one row per calendar month), planned over the weekly scan."""
+        return rt.monthly_rates(self.weekly_rates)
 
     def month_counts(self, ds: str) -> DataFrame:
         return self._once(("month_counts", ds), lambda: rt.fact_month_counts(self.combined(ds), DATASETS[ds]))
