@@ -283,3 +283,173 @@ _SUMMARY_ONE = """
 NUMERIC_SUMMARY_SQL = "WITH " + _COMBINED + ", s AS (" + " UNION ALL ".join(
     _SUMMARY_ONE.format(ds=ds, f=f) for ds in ("sold", "listings") for f in _NUMERIC_FIELDS) + """)
 SELECT * FROM s WHERE non_null_count > 0"""
+
+_GEO = ("missing_coordinates_flag", "zero_coordinates_flag", "positive_longitude_flag",
+        "implausible_ca_coordinates_flag")
+_ALL_FLAGS = ("invalid_close_price_flag", "invalid_living_area_flag", "invalid_days_on_market_flag",
+              "invalid_bedrooms_flag", "invalid_bathrooms_flag", "listing_after_close_flag",
+              "purchase_after_close_flag", "negative_timeline_flag") + _GEO
+
+
+def _flag_counts(table: str, ds: str, stage: str, flags) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{ds}' AS dataset, '{stage}' AS stage, '{f}' AS flag, count(*) FILTER (WHERE {f}) AS flagged_rows, "
+        f"count(*) FILTER (WHERE {f}) * 100.0 / nullif(count(*), 0) AS flagged_pct FROM {table}" for f in flags)
+
+
+FLAG_SUMMARY_SQL = "WITH " + _CLEANED + "\n" + " UNION ALL ".join([
+    _flag_counts("flagged_sold", "sold", "starter", _ALL_FLAGS),
+    _flag_counts("cleaned_sold", "sold", "final", _ALL_FLAGS),
+    _flag_counts("flagged_listings", "listings", "starter", _ALL_FLAGS),
+    _flag_counts("cleaned_listings", "listings", "final", _ALL_FLAGS)])
+
+GEO_FLAG_REPORT_SQL = "WITH " + _CLEANED + ", g AS (" + " UNION ALL ".join([
+    _flag_counts("cleaned_sold", "sold", "final", _GEO),
+    _flag_counts("cleaned_listings", "listings", "final", _GEO)]) + ")\nSELECT dataset, flag, flagged_rows, flagged_pct FROM g"
+
+# Rows kept by the 1.5 IQR filter: fences over each cleaned table, values strictly outside are outliers.
+_FILTERED = _CLEANED + """,
+fences AS (
+  SELECT 'sold' AS dataset,
+         quantile_cont(ClosePrice, 0.25) AS cp1, quantile_cont(ClosePrice, 0.75) AS cp3,
+         quantile_cont(LivingArea, 0.25) AS la1, quantile_cont(LivingArea, 0.75) AS la3,
+         quantile_cont(DaysOnMarket, 0.25) AS dm1, quantile_cont(DaysOnMarket, 0.75) AS dm3
+  FROM cleaned_sold
+  UNION ALL
+  SELECT 'listings', quantile_cont(ClosePrice, 0.25), quantile_cont(ClosePrice, 0.75),
+         quantile_cont(LivingArea, 0.25), quantile_cont(LivingArea, 0.75),
+         quantile_cont(DaysOnMarket, 0.25), quantile_cont(DaysOnMarket, 0.75)
+  FROM cleaned_listings
+),
+flagged_out AS (
+  SELECT 'sold' AS dataset, c.* FROM cleaned_sold c
+  UNION ALL BY NAME
+  SELECT 'listings' AS dataset, c.* FROM cleaned_listings c
+),
+outlier_flags AS (
+  SELECT o.*,
+    coalesce(o.ClosePrice < f.cp1 - 1.5 * (f.cp3 - f.cp1) OR o.ClosePrice > f.cp3 + 1.5 * (f.cp3 - f.cp1), false)
+      AS ClosePrice_iqr_outlier_flag,
+    coalesce(o.LivingArea < f.la1 - 1.5 * (f.la3 - f.la1) OR o.LivingArea > f.la3 + 1.5 * (f.la3 - f.la1), false)
+      AS LivingArea_iqr_outlier_flag,
+    coalesce(o.DaysOnMarket < f.dm1 - 1.5 * (f.dm3 - f.dm1) OR o.DaysOnMarket > f.dm3 + 1.5 * (f.dm3 - f.dm1), false)
+      AS DaysOnMarket_iqr_outlier_flag
+  FROM flagged_out o JOIN fences f USING (dataset)
+),
+with_any AS (
+  SELECT *, ClosePrice_iqr_outlier_flag OR LivingArea_iqr_outlier_flag OR DaysOnMarket_iqr_outlier_flag
+    AS any_iqr_outlier_flag
+  FROM outlier_flags
+),
+filtered AS (SELECT * FROM with_any WHERE NOT any_iqr_outlier_flag),
+features AS (
+  SELECT *,
+    CASE WHEN dataset = 'sold' THEN CloseDate ELSE ListingContractDate END AS analysis_date,
+    CASE WHEN LivingArea > 0 THEN ClosePrice / LivingArea END AS close_price_per_sqft,
+    CASE WHEN LivingArea > 0 THEN ListPrice / LivingArea END AS list_price_per_sqft,
+    CASE WHEN ListPrice > 0 THEN ClosePrice / ListPrice END AS close_to_list_ratio,
+    ClosePrice - ListPrice AS close_minus_list_price,
+    coalesce(ClosePrice > ListPrice, false) AS sold_above_list_flag,
+    coalesce(ClosePrice < ListPrice, false) AS sold_below_list_flag,
+    coalesce(ClosePrice = ListPrice, false) AS sold_at_list_flag,
+    CASE WHEN OriginalListPrice > 0 THEN ListPrice / OriginalListPrice END AS list_to_original_list_ratio,
+    ListPrice - OriginalListPrice AS list_minus_original_list_price,
+    datediff('day', ListingContractDate, PurchaseContractDate) AS listing_to_contract_days,
+    datediff('day', PurchaseContractDate, CloseDate) AS contract_to_close_days,
+    datediff('day', ListingContractDate, CloseDate) AS listing_to_close_days,
+    CASE WHEN ClosePrice IS NULL OR ClosePrice < 0 OR isinf(ClosePrice) THEN NULL
+         WHEN ClosePrice >= 2000000 THEN '$2M+' WHEN ClosePrice >= 1500000 THEN '$1.5M-$2M'
+         WHEN ClosePrice >= 1000000 THEN '$1M-$1.5M' WHEN ClosePrice >= 750000 THEN '$750K-$1M'
+         WHEN ClosePrice >= 500000 THEN '$500K-$750K' ELSE 'Under $500K' END AS close_price_band,
+    CASE WHEN DaysOnMarket IS NULL OR DaysOnMarket < 0 OR isinf(DaysOnMarket) THEN NULL
+         WHEN DaysOnMarket >= 91 THEN '91+' WHEN DaysOnMarket >= 61 THEN '61-90'
+         WHEN DaysOnMarket >= 31 THEN '31-60' WHEN DaysOnMarket >= 15 THEN '15-30'
+         WHEN DaysOnMarket >= 8 THEN '8-14' ELSE '0-7' END AS days_on_market_band
+  FROM filtered
+)"""
+
+OUTLIER_FLAGS_SQL = "WITH " + _FILTERED + """
+SELECT dataset, ListingKey, source_file, ClosePrice, LivingArea, DaysOnMarket, ClosePrice_iqr_outlier_flag,
+       LivingArea_iqr_outlier_flag, DaysOnMarket_iqr_outlier_flag, any_iqr_outlier_flag
+FROM with_any"""
+
+OUTLIER_FLAG_SUMMARY_SQL = "WITH " + _FILTERED + "\n" + " UNION ALL ".join(
+    f"SELECT dataset, '{f}' AS flag, count(*) FILTER (WHERE {f}) AS flagged_rows, "
+    f"round(count(*) FILTER (WHERE {f}) * 100.0 / count(*), 2) AS flagged_percent_of_rows FROM with_any GROUP BY dataset"
+    for f in ("ClosePrice_iqr_outlier_flag", "LivingArea_iqr_outlier_flag", "DaysOnMarket_iqr_outlier_flag",
+              "any_iqr_outlier_flag"))
+
+BEFORE_AFTER_MEDIANS_SQL = "WITH " + _FILTERED + "\n" + " UNION ALL ".join(
+    f"""SELECT dataset, '{f}' AS field, count(*) AS rows_before, count(*) FILTER (WHERE NOT any_iqr_outlier_flag) AS rows_after,
+       count(*) FILTER (WHERE any_iqr_outlier_flag) AS rows_removed,
+       round(count(*) FILTER (WHERE any_iqr_outlier_flag) * 100.0 / count(*), 2) AS percent_removed,
+       quantile_cont({f}, 0.5) AS median_before,
+       quantile_cont({f}, 0.5) FILTER (WHERE NOT any_iqr_outlier_flag) AS median_after,
+       quantile_cont({f}, 0.5) FILTER (WHERE NOT any_iqr_outlier_flag) - quantile_cont({f}, 0.5) AS median_change
+FROM with_any GROUP BY dataset""" for f in ("ClosePrice", "LivingArea", "DaysOnMarket"))
+
+ENGINEERED_FEATURES_SQL = "WITH " + _FILTERED + """
+SELECT dataset, ListingKey, source_file, analysis_date, year(analysis_date) AS analysis_year,
+       month(analysis_date) AS analysis_month, quarter(analysis_date) AS analysis_quarter,
+       strftime(analysis_date, '%Y-%m') AS year_month, close_price_per_sqft, list_price_per_sqft,
+       close_to_list_ratio, close_minus_list_price, sold_above_list_flag, sold_below_list_flag, sold_at_list_flag,
+       list_to_original_list_ratio, list_minus_original_list_price, listing_to_contract_days,
+       contract_to_close_days, listing_to_close_days, close_price_band, days_on_market_band
+FROM features"""
+
+SOLD_SUMMARIES_WITHOUT_DISTRICTS_SQL = "WITH " + _FILTERED + """,
+f AS (SELECT *, coalesce(strftime(analysis_date, '%Y-%m'), 'Missing') AS k_ym,
+             coalesce(CountyOrParish, 'Missing') AS k_county, coalesce(City, 'Missing') AS k_city
+      FROM features WHERE dataset = 'sold')
+SELECT CASE WHEN grouping(k_ym) = 0 THEN 'monthly' WHEN grouping(k_city) = 0 THEN 'city' ELSE 'county' END
+         AS summary_level,
+       k_ym AS year_month, k_county AS CountyOrParish, k_city AS City,
+       count(ListingKey) AS sales_count, quantile_cont(ClosePrice, 0.5) AS median_close_price,
+       avg(ClosePrice) AS average_close_price, quantile_cont(close_price_per_sqft, 0.5) AS median_price_per_sqft,
+       quantile_cont(DaysOnMarket, 0.5) AS median_days_on_market, avg(DaysOnMarket) AS average_days_on_market,
+       quantile_cont(close_to_list_ratio, 0.5) AS median_close_to_list_ratio,
+       avg(rate_30yr_fixed) AS average_mortgage_rate,
+       count(*) FILTER (WHERE sold_above_list_flag) / count(*) AS pct_sold_above_list,
+       count(*) FILTER (WHERE sold_below_list_flag) / count(*) AS pct_sold_below_list
+FROM f GROUP BY GROUPING SETS ((k_ym), (k_county), (k_county, k_city))"""
+
+TOP_COUNTIES_SQL = "WITH " + _COMBINED + """,
+c AS (
+  SELECT CountyOrParish, count(*) AS sold_count, quantile_cont(ClosePrice, 0.5) AS median_close_price,
+         avg(ClosePrice) AS average_close_price
+  FROM combined_sold WHERE CountyOrParish IS NOT NULL AND ClosePrice IS NOT NULL GROUP BY 1
+  HAVING count(*) >= 100
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY median_close_price DESC, CountyOrParish) AS rank, * FROM c
+) WHERE rank <= 10"""
+
+_BOX_ONE = """
+  SELECT '{ds}' AS dataset, '{f}' AS field, q1, median, q3, q3 - q1 AS iqr,
+         (SELECT min({f}) FROM combined_{ds} WHERE {f} >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         (SELECT max({f}) FROM combined_{ds} WHERE {f} <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+         (SELECT count(*) FROM combined_{ds} WHERE {f} < q1 - 1.5 * (q3 - q1)) AS flier_low_count,
+         (SELECT count(*) FROM combined_{ds} WHERE {f} > q3 + 1.5 * (q3 - q1)) AS flier_high_count
+  FROM (SELECT quantile_cont({f}, 0.25) AS q1, quantile_cont({f}, 0.5) AS median,
+               quantile_cont({f}, 0.75) AS q3, count({f}) AS n FROM combined_{ds}) s WHERE n > 0"""
+
+BOXPLOT_STATS_SQL = "WITH " + _COMBINED + "\n" + " UNION ALL ".join(
+    _BOX_ONE.format(ds=ds, f=f) for ds in ("sold", "listings") for f in _NUMERIC_FIELDS)
+
+_HIST_ONE = """
+  SELECT '{ds}' AS dataset, '{f}' AS field, b AS bin,
+         lo + (b - 1) * w AS bin_start, lo + b * w AS bin_end,
+         (SELECT count(*) FROM combined_{ds}
+          WHERE {f} IS NOT NULL AND least(floor(({f} - lo) / w) + 1, 50) = b) AS count
+  FROM (SELECT CASE WHEN min({f}) = max({f}) THEN min({f}) - 0.5 ELSE min({f}) END AS lo,
+               (CASE WHEN min({f}) = max({f}) THEN 1.0 ELSE max({f}) - min({f}) END) / 50 AS w,
+               count({f}) AS n
+        FROM combined_{ds}) s, range(1, 51) r(b)
+  WHERE n > 0"""
+
+HISTOGRAM_BINS_SQL = "WITH " + _COMBINED + "\n" + " UNION ALL ".join(
+    _HIST_ONE.format(ds=ds, f=f) for ds in ("sold", "listings") for f in _NUMERIC_FIELDS)
+
+OUTLIER_FILTER_SOLD_SQL = f"SELECT * EXCLUDE (dataset) FROM ({OUTLIER_FLAGS_SQL}) WHERE dataset = 'sold'"
+
+OUTLIER_FILTER_LISTINGS_SQL = f"SELECT * EXCLUDE (dataset) FROM ({OUTLIER_FLAGS_SQL}) WHERE dataset = 'listings'"

@@ -47,3 +47,48 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     except RuntimeError as err:
         pytest.skip(f"the job's precondition fails on the odd rows: {err}")
     assert_same_rows(result, duck(odd), sql)
+
+
+MORE = [
+    (q.flag_summary, ref.FLAG_SUMMARY_SQL, None),
+    (q.geo_flag_report, ref.GEO_FLAG_REPORT_SQL, None),
+    (q.outlier_flag_summary, ref.OUTLIER_FLAG_SUMMARY_SQL, None),
+    (q.before_after_medians, ref.BEFORE_AFTER_MEDIANS_SQL, None),
+    (q.top_counties, ref.TOP_COUNTIES_SQL, None),
+    (q.boxplot_stats, ref.BOXPLOT_STATS_SQL, None),
+    (q.histogram_bins, ref.HISTOGRAM_BINS_SQL, None),
+]
+
+
+@pytest.mark.parametrize("job,sql,cols", MORE, ids=[c[0].__name__ for c in MORE])
+def test_reports_match_reference_sql(spark, sf001, job, sql, cols):
+    assert_same_rows(job(spark, sf001), duck(sf001), sql, columns=cols)
+
+
+def test_outlier_flags_match(spark, sf001):
+    from pyspark.sql import functions as F
+    both = (q.outlier_filter_sold(spark, sf001).withColumn("dataset", F.lit("sold"))
+            .unionByName(q.outlier_filter_listings(spark, sf001).withColumn("dataset", F.lit("listings"))))
+    assert_same_rows(both, duck(sf001), ref.OUTLIER_FLAGS_SQL)
+
+
+def test_engineered_features_match(spark, sf001):
+    from pyspark.sql import functions as F
+    sold = q.engineer_features_sold(spark, sf001).withColumn("dataset", F.lit("sold"))
+    lst = q.engineer_features_listings(spark, sf001).withColumn("dataset", F.lit("listings"))
+    cols = [c for c in sold.columns if c != "UnifiedSchoolDistrict"]
+    assert_same_rows(sold.unionByName(lst), duck(sf001), ref.ENGINEERED_FEATURES_SQL, columns=cols)
+
+
+def test_market_summaries_without_districts_match(spark, sf001):
+    from pyspark.sql import functions as F
+    df = q.market_summaries_sold(spark, sf001).where(F.col("summary_level") != "school_district")
+    cols = [c for c in df.columns if c != "UnifiedSchoolDistrict"]
+    con = duck(sf001)
+    sql = ref.SOLD_SUMMARIES_WITHOUT_DISTRICTS_SQL
+    wrapped = f"""SELECT summary_level,
+        CASE WHEN summary_level = 'monthly' THEN year_month END AS year_month,
+        CASE WHEN summary_level <> 'monthly' THEN CountyOrParish END AS CountyOrParish,
+        CASE WHEN summary_level = 'city' THEN City END AS City, * EXCLUDE (summary_level, year_month, CountyOrParish, City)
+        FROM ({sql})"""
+    assert_same_rows(df, con, wrapped, columns=cols)
