@@ -19,18 +19,3 @@ def percent(n: Column, total: Column) -> Column:
 def round_half_even(c: Column, places: int = 2) -> Column:
     """Round to ``places`` decimals, ties to even."""
     return F.bround(c, places)
-
-
-def exact_quantiles(c: Column, qs: list[float]) -> Column:
-    """Exact linearly interpolated quantiles of non-null values, as an array.
-
-    Spark's ``percentile`` keeps one counter per distinct value of the group, so
-    memory grows with distinct values, not rows, and partial aggregation runs
-    before the shuffle.
-    """
-    return F.percentile(c, F.array(*[F.lit(float(q)) for q in qs]))
-
-
-def exact_median(c: Column) -> Column:
-    """Exact median of non-null values (mean of the middle two for an even count)."""
-    return F.percentile(c, F.lit(0.5))

@@ -1,9 +1,10 @@
 """IQR outlier fences, flags and their reports.
 
-Fences are table-wide: one aggregate returns both quartiles of every field
-(exact, linearly interpolated), the small result row comes to the Spark driver,
-and the flags compare each row with literal bounds inside whole-stage codegen.
-A second aggregate over the flagged table feeds every report at once.
+Fences are table-wide: the exact, linearly interpolated quartiles of every
+field come from the grouped-quantile operator (keyed by field, so no task holds
+a whole column), the few resulting numbers come to the Spark driver, and the
+flags compare each row with literal bounds inside whole-stage codegen. A second
+pass over the flagged table feeds every report at once.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from abode.config import IQR_MULTIPLIER, OUTLIER_FIELDS
-from abode.functions.stats import exact_median, exact_quantiles, percent, round_half_even
+from abode.functions.stats import percent, round_half_even
 from abode.functions.local import rows_frame
+from abode.operators.quantiles import group_quantiles
 
 
 @dataclass(frozen=True)
@@ -42,21 +44,31 @@ class Fence:
         return None if self.q3 is None else self.q3 + self.multiplier * self.iqr
 
 
+def _field_values(df: DataFrame, entries: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """(field, part, v) rows: one per (field, part, values) entry and row of ``df``."""
+    structs = [F.struct(F.lit(f).alias("field"), F.lit(part).alias("part"), c.cast("double").alias("v"))
+               for f, part, c in entries]
+    return df.select(F.inline(F.array(*structs)))
+
+
+def _quantiles_by_field(df: DataFrame, entries, qs) -> dict:
+    """{(field, part, q): exact quantile} over each entry's non-null values."""
+    found = group_quantiles(_field_values(df, entries), ["field", "part"], "v", qs).collect()
+    return {(r["field"], r["part"], r["q"]): r["quantile"] for r in found}
+
+
 def iqr_fences(df: DataFrame, fields=OUTLIER_FIELDS, multiplier: float = IQR_MULTIPLIER) -> tuple[list[Fence], int]:
     """Quartiles of each present field over all its non-null values, and the table's row count."""
     present = [f for f in fields if f in df.columns]
-    exprs = [F.count("*").alias("__rows")]
-    for i, f in enumerate(present):
-        exprs += [exact_quantiles(F.col(f), [0.25, 0.75]).alias(f"q_{i}"), F.count(f).alias(f"n_{i}")]
-    row = df.agg(*exprs).collect()[0]
+    row = df.agg(F.count("*").alias("__rows"), *[F.count(f).alias(f"n_{i}") for i, f in enumerate(present)]).collect()[0]
+    qs = _quantiles_by_field(df, [(f, "all", F.col(f)) for f in present], [0.25, 0.75]) if present else {}
     fences = []
     for f in fields:
         if f not in present:
             fences.append(Fence(f, False, None, None, 0, row["__rows"], multiplier))
             continue
         i = present.index(f)
-        q = row[f"q_{i}"]
-        q1, q3 = (q[0], q[1]) if q is not None else (None, None)
+        q1, q3 = qs.get((f, "all", 0.25)), qs.get((f, "all", 0.75))
         fences.append(Fence(f, True, q1, q3, row[f"n_{i}"], row["__rows"] - row[f"n_{i}"], multiplier))
     return fences, row["__rows"]
 
@@ -88,20 +100,22 @@ class OutlierStats:
     fences: list[Fence]
     rows: int
     row: Row
+    medians: dict
 
 
 def outlier_stats(flagged: DataFrame, fences: list[Fence], rows: int) -> OutlierStats:
-    """One aggregate: flag counts, rows kept, and medians before and after the filter."""
+    """Flag counts and rows kept in one aggregate; medians of each field before and after the filter."""
     keep = ~F.col("any_iqr_outlier_flag")
     exprs = [F.count("*").alias("__rows"), F.count_if(keep).alias("__kept"),
              F.count_if(F.col("any_iqr_outlier_flag")).alias("__any")]
+    entries = []
     for i, fence in enumerate(fences):
         if not fence.exists:
             continue
-        exprs += [F.count_if(F.col(outlier_flag_name(fence.field))).alias(f"o_{i}"),
-                  exact_median(F.col(fence.field)).alias(f"mb_{i}"),
-                  exact_median(F.when(keep, F.col(fence.field))).alias(f"ma_{i}")]
-    return OutlierStats(fences, rows, flagged.agg(*exprs).collect()[0])
+        exprs.append(F.count_if(F.col(outlier_flag_name(fence.field))).alias(f"o_{i}"))
+        entries += [(fence.field, "before", F.col(fence.field)), (fence.field, "after", F.when(keep, F.col(fence.field)))]
+    medians = _quantiles_by_field(flagged, entries, [0.5]) if entries else {}
+    return OutlierStats(fences, rows, flagged.agg(*exprs).collect()[0], medians)
 
 
 def _round2(x):
@@ -138,8 +152,8 @@ def before_after_medians(stats: OutlierStats, dataset: str, spark) -> DataFrame:
     before, after = r["__rows"], r["__kept"]
     rows = []
     for i, f in enumerate(stats.fences):
-        mb = r[f"mb_{i}"] if f.exists else None
-        ma = r[f"ma_{i}"] if f.exists else None
+        mb = stats.medians.get((f.field, "before", 0.5))
+        ma = stats.medians.get((f.field, "after", 0.5))
         change = None if mb is None or ma is None else ma - mb
         pct = _round2((before - after) / before * 100.0) if before else None
         rows.append((dataset, f.field, before, after, before - after, pct, mb, ma, change))

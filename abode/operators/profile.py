@@ -2,7 +2,8 @@
 
 Each report is one or two aggregates. Reports that need table-wide statistics
 first (bin edges, fences) collect one small row of them and compare every value
-with literals in the second pass.
+with literals in the second pass. Exact quantiles come from the grouped-quantile
+operator keyed by field (or county), so no task holds a whole column.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from abode.config import EXTREME_IQR_MULTIPLIER, IQR_MULTIPLIER, MARKET_ANALYSIS_FIELDS, PROFILE_FIELDS
-from abode.functions.stats import exact_median, exact_quantiles, percent
+from abode.functions.stats import percent
 from abode.functions.local import rows_frame
+from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys
 
 SUMMARY_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 HISTOGRAM_BINS = 50
@@ -38,25 +40,31 @@ def high_missing_report(profile: DataFrame, threshold: float = 90.0) -> DataFram
 
 
 def field_stats(df: DataFrame, fields=PROFILE_FIELDS) -> dict:
-    """Count, missing, min, max, mean and summary quantiles of each present field, in one aggregate."""
+    """Count, missing, min, max, mean and summary quantiles of each present field."""
     present = [f for f in fields if f in df.columns]
     exprs = [F.count("*").alias("__rows")]
     for i, f in enumerate(present):
         c = F.col(f)
         exprs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                  F.avg(c).alias(f"mean{i}"), exact_quantiles(c, list(SUMMARY_QUANTILES)).alias(f"q{i}")]
+                  F.avg(c).alias(f"mean{i}")]
     row = df.agg(*exprs).collect()[0]
+    found = {}
+    if present:
+        for r in group_quantiles(_values_long(df, present), ["field"], "v", SUMMARY_QUANTILES).collect():
+            found.setdefault(r["field"], {})[r["q"]] = r["quantile"]
     out = {}
     for i, f in enumerate(present):
-        q = row[f"q{i}"]
         out[f] = {
             "n": row[f"n{i}"], "missing": row["__rows"] - row[f"n{i}"], "min": row[f"lo{i}"],
-            "max": row[f"hi{i}"], "mean": row[f"mean{i}"],
-            "q": dict(zip(SUMMARY_QUANTILES, q)) if q is not None else {},
+            "max": row[f"hi{i}"], "mean": row[f"mean{i}"], "q": found.get(f, {}),
         }
     return out
 
 
+SUMMARY_COLUMNS = (("median", 0.5), ("p01", 0.01), ("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75),
+                   ("p95", 0.95), ("p99", 0.99))
+
+
 def numeric_summary(df: DataFrame, dataset: str, fields=PROFILE_FIELDS) -> DataFrame:
     """Counts, range, mean, median and percentiles of each field with a value."""
     present = [f for f in fields if f in df.columns]
@@ -64,18 +72,20 @@ def numeric_summary(df: DataFrame, dataset: str, fields=PROFILE_FIELDS) -> DataF
     for i, f in enumerate(present):
         c = F.col(f)
         exprs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                  F.avg(c).alias(f"mean{i}"),
-                  exact_quantiles(c, [0.5, *SUMMARY_QUANTILES]).alias(f"q{i}")]
+                  F.avg(c).alias(f"mean{i}")]
     stats = df.agg(*exprs)
-    names = ["median", "p01", "p05", "p25", "p50", "p75", "p95", "p99"]
     entries = [F.struct(F.lit(f).alias("field"), F.col(f"n{i}").cast("bigint").alias("non_null_count"),
                         (F.col("__rows") - F.col(f"n{i}")).cast("bigint").alias("missing_count"),
                         F.col(f"lo{i}").cast("double").alias("min"), F.col(f"hi{i}").cast("double").alias("max"),
-                        F.col(f"mean{i}").alias("mean"),
-                        *[F.col(f"q{i}")[j].alias(name) for j, name in enumerate(names)])
+                        F.col(f"mean{i}").alias("mean"))
                for i, f in enumerate(present)]
-    return (stats.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
-            .where(F.col("non_null_count") > 0))
+    per_field = stats.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
+    found = group_quantiles(_values_long(df, present), ["field"], "v", [q for _, q in SUMMARY_COLUMNS])
+    wide = found.groupBy("field").agg(*[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
+                                        for name, q in SUMMARY_COLUMNS])
+    return (join_by_keys(per_field, wide, ["field"]).where(F.col("non_null_count") > 0)
+            .select("dataset", "field", "non_null_count", "missing_count", "min", "max", "mean",
+                    *[name for name, _ in SUMMARY_COLUMNS]))
 
 
 def _values_long(df: DataFrame, fields) -> DataFrame:
@@ -198,12 +208,13 @@ def boxplot_stats(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dic
 def dom_distribution(sold: DataFrame) -> DataFrame:
     """One row: count and distribution of non-null DaysOnMarket."""
     d = F.col("DaysOnMarket")
-    q = exact_quantiles(d, [0.25, 0.5, 0.75, 0.95, 0.99])
-    return sold.agg(F.count(d).alias("valid_days_on_market_rows"), F.min(d).alias("min"), q.alias("q"),
-                    F.avg(d).alias("mean"), F.max(d).alias("max")).select(
-        "valid_days_on_market_rows", F.col("min").cast("double"), F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("p75"), F.col("q")[3].alias("p95"),
-        F.col("q")[4].alias("p99"), F.col("max").cast("double"))
+    qs = (("p25", 0.25), ("median", 0.5), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99))
+    plain = sold.agg(F.count(d).alias("valid_days_on_market_rows"), F.min(d).cast("double").alias("min"),
+                     F.avg(d).alias("mean"), F.max(d).cast("double").alias("max")).withColumn("field", F.lit("DaysOnMarket"))
+    found = group_quantiles(_values_long(sold, ["DaysOnMarket"]), ["field"], "v", [q for _, q in qs])
+    wide = found.groupBy("field").agg(*[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(n) for n, q in qs])
+    return join_by_keys(plain, wide, ["field"]).select(
+        "valid_days_on_market_rows", "min", "p25", "median", "mean", "p75", "p95", "p99", "max")
 
 
 def _strict(a, op, b):
@@ -235,10 +246,9 @@ def sale_to_list_report(sold: DataFrame) -> DataFrame:
 
 def county_price_report(sold: DataFrame) -> DataFrame:
     """Per exact county: sales, exact median and mean close price (null county or price dropped)."""
-    return (sold.dropna(subset=["CountyOrParish", "ClosePrice"])
-            .groupBy("CountyOrParish")
-            .agg(F.count("*").alias("sold_count"), exact_median(F.col("ClosePrice")).alias("median_close_price"),
-                 F.avg("ClosePrice").alias("average_close_price")))
+    return grouped_metrics(sold.dropna(subset=["CountyOrParish", "ClosePrice"]), ["CountyOrParish"], [
+        ("sold_count", F.count("*")), ("median_close_price", Median(F.col("ClosePrice"))),
+        ("average_close_price", F.avg("ClosePrice"))])
 
 
 def top_counties(sold: DataFrame, min_sales: int = 100, n: int = 10) -> DataFrame:
@@ -262,16 +272,22 @@ def field_group_counts(groups: DataFrame) -> DataFrame:
 
 def headline_metrics(combined: DataFrame, dataset: str, share: DataFrame, with_price: bool) -> DataFrame:
     """Shape, Residential share of raw rows and (sold) median and mean close price."""
-    res = share.where(F.col("PropertyType") == "Residential").agg(F.max("share_pct").alias("residential_share_pct"))
+    res = (share.where(F.col("PropertyType") == "Residential").agg(F.max("share_pct").alias("residential_share_pct"))
+           .withColumn("dataset", F.lit(dataset)))
+    tagged = combined.withColumn("dataset", F.lit(dataset))
     if with_price:
-        price = [exact_median(F.col("ClosePrice")).alias("median_close_price"),
-                 F.avg("ClosePrice").alias("mean_close_price")]
+        shape = grouped_metrics(tagged, ["dataset"], [
+            ("row_count", F.count("*")), ("median_close_price", Median(F.col("ClosePrice"))),
+            ("mean_close_price", F.avg("ClosePrice"))])
     else:
-        price = [F.lit(None).cast("double").alias("median_close_price"),
-                 F.lit(None).cast("double").alias("mean_close_price")]
-    shape = combined.agg(F.count("*").alias("row_count"), *price)
-    return shape.crossJoin(res).select(
-        F.lit(dataset).alias("dataset"), "row_count", F.lit(len(combined.columns)).cast(IntegerType()).alias("column_count"),
+        shape = tagged.groupBy("dataset").agg(F.count("*").alias("row_count"),
+                                              F.lit(None).cast("double").alias("median_close_price"),
+                                              F.lit(None).cast("double").alias("mean_close_price"))
+    # One row per dataset on both sides, even for an empty table.
+    shape = join_by_keys(res.select("dataset"), shape, ["dataset"])
+    return join_by_keys(shape, res, ["dataset"]).select(
+        "dataset", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.lit(len(combined.columns)).cast(IntegerType()).alias("column_count"),
         "residential_share_pct", "median_close_price", "mean_close_price")
 
 

@@ -25,6 +25,7 @@ values, with -inf < finite values < +inf < NaN.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,6 +85,9 @@ def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequ
         F.count("*").alias("__n"), F.count_if(F.col("__c") == _NEG).alias("__n0"),
         F.count_if(finite).alias("__n1"), F.count_if(F.col("__c") == _POS).alias("__n2"),
         F.min(F.when(finite, F.col("__v"))).alias("__lo"), F.max(F.when(finite, F.col("__v"))).alias("__hi"))
+    # One small row per group, read by every later step: computed once.
+    stats = stats.persist()
+    stats.count()
 
     def position(q):
         return (F.col("__n") - 1).cast("double") * F.lit(q)
@@ -95,7 +99,7 @@ def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequ
     fixed = (F.when(r < n0, F.lit(float("-inf"))).when(r >= n0 + n1 + n2, F.lit(float("nan")))
              .when(r >= n0 + n1, F.lit(float("inf"))).when(F.col("__lo") == F.col("__hi"), F.col("__lo")))
     state = targets.select(*keys, "__r", "__lo", "__hi", (r - n0).alias("__rr"), n1.alias("__cnt"),
-                           fixed.cast("double").alias("__val")).persist()
+                           fixed.cast("double").alias("__val"))
 
     for _ in range(MAX_STEPS):
         open_ = F.col("__val").isNull() & (F.col("__cnt") > exact_rows)
@@ -121,13 +125,11 @@ def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequ
             F.when(F.col("b.__blo") == F.col("b.__bhi"), F.col("b.__blo")).alias("__val"))
         # The next state refers to this one several times; a reliable checkpoint
         # (under the session's checkpoint folder) keeps each step's plan flat.
-        nxt = state.where(~open_).unionByName(refined).checkpoint(eager=True)
-        state.unpersist()
-        state = nxt
+        state = state.where(~open_).unionByName(refined).checkpoint(eager=True)
 
     pending = state.where(F.col("__val").isNull())
     intervals = pending.select(*keys, "__lo", "__hi").distinct()
-    inside = _rows_in_intervals(base, intervals, keys, small=False)
+    inside = _rows_in_intervals(base, intervals, keys, intervals.count() <= BROADCAST_INTERVALS)
     counts = inside.groupBy(*keys, "__lo", "__hi", "__v").agg(F.count("*").alias("__vn"))
     before = Window.partitionBy(*keys, "__lo", "__hi").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("__before", F.coalesce(F.sum("__vn").over(before), F.lit(0)))
@@ -187,3 +189,19 @@ def join_by_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     extra = [c for c in right.columns if c not in keys]
     return (left.alias("lhs").join(right.alias("rhs"), _on(_same_keys("lhs", "rhs", keys)), "left")
             .select(*[F.col(f"lhs.{c}") for c in left.columns], *[F.col(f"rhs.{c}") for c in extra]))
+
+
+@dataclass(frozen=True)
+class Median:
+    """A metric that is the exact median of ``values`` over the group's non-null values."""
+    values: Column
+
+
+def grouped_metrics(df: DataFrame, keys, metrics) -> DataFrame:
+    """``df`` grouped by ``keys`` with the (name, aggregate or Median) metrics, in their order."""
+    aggs = [expr.alias(name) for name, expr in metrics if not isinstance(expr, Median)]
+    out = df.groupBy(*keys).agg(*aggs)
+    medians = [(name, m.values, 0.5) for name, m in metrics if isinstance(m, Median)]
+    if medians:
+        out = join_by_keys(out, quantile_columns(df, keys, medians), keys)
+    return out.select(*keys, *[name for name, _ in metrics])

@@ -1,8 +1,9 @@
-"""Market summaries at several levels in one grouping-sets aggregate.
+"""Market summaries at several levels, stacked into one table.
 
-All levels come from a single shuffle: Spark's Expand replicates each row once
-per grouping set and partial aggregation (including the exact-percentile
-buffers, one counter per distinct value) runs before the exchange.
+Counts and means of all levels come from one grouping-sets aggregate: Spark's
+Expand replicates each row once per grouping set and partial aggregation runs
+before the exchange. Medians are exact and come from the grouped-quantile
+operator over the same levels, which never holds a whole group in one task.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abode.config import MISSING_LABEL
-from abode.functions.stats import exact_median
+from abode.operators.quantiles import Median, grouped_metrics, join_by_keys, quantile_columns
 
 KEY_COLUMNS = ("year_month", "CountyOrParish", "City", "UnifiedSchoolDistrict")
 LEVELS = (
@@ -24,31 +25,31 @@ LEVELS = (
 
 def sold_metrics():
     return [
-        F.count("ListingKey").alias("sales_count"),
-        exact_median(F.col("ClosePrice")).alias("median_close_price"),
-        F.avg("ClosePrice").alias("average_close_price"),
-        exact_median(F.col("close_price_per_sqft")).alias("median_price_per_sqft"),
-        exact_median(F.col("DaysOnMarket")).alias("median_days_on_market"),
-        F.avg("DaysOnMarket").alias("average_days_on_market"),
-        exact_median(F.col("close_to_list_ratio")).alias("median_close_to_list_ratio"),
-        F.avg("rate_30yr_fixed").alias("average_mortgage_rate"),
-        (F.count_if(F.col("sold_above_list_flag")) / F.count("*")).alias("pct_sold_above_list"),
-        (F.count_if(F.col("sold_below_list_flag")) / F.count("*")).alias("pct_sold_below_list"),
+        ("sales_count", F.count("ListingKey")),
+        ("median_close_price", Median(F.col("ClosePrice"))),
+        ("average_close_price", F.avg("ClosePrice")),
+        ("median_price_per_sqft", Median(F.col("close_price_per_sqft"))),
+        ("median_days_on_market", Median(F.col("DaysOnMarket"))),
+        ("average_days_on_market", F.avg("DaysOnMarket")),
+        ("median_close_to_list_ratio", Median(F.col("close_to_list_ratio"))),
+        ("average_mortgage_rate", F.avg("rate_30yr_fixed")),
+        ("pct_sold_above_list", F.count_if(F.col("sold_above_list_flag")) / F.count("*")),
+        ("pct_sold_below_list", F.count_if(F.col("sold_below_list_flag")) / F.count("*")),
     ]
 
 
 def listing_metrics(has_close_price: bool = True):
     metrics = [
-        F.count("ListingKey").alias("listing_count"),
-        exact_median(F.col("ListPrice")).alias("median_list_price"),
-        F.avg("ListPrice").alias("average_list_price"),
-        exact_median(F.col("list_price_per_sqft")).alias("median_list_price_per_sqft"),
-        exact_median(F.col("DaysOnMarket")).alias("median_days_on_market"),
-        F.avg("DaysOnMarket").alias("average_days_on_market"),
-        F.avg("rate_30yr_fixed").alias("average_mortgage_rate"),
+        ("listing_count", F.count("ListingKey")),
+        ("median_list_price", Median(F.col("ListPrice"))),
+        ("average_list_price", F.avg("ListPrice")),
+        ("median_list_price_per_sqft", Median(F.col("list_price_per_sqft"))),
+        ("median_days_on_market", Median(F.col("DaysOnMarket"))),
+        ("average_days_on_market", F.avg("DaysOnMarket")),
+        ("average_mortgage_rate", F.avg("rate_30yr_fixed")),
     ]
     if has_close_price:
-        metrics.append(F.count("ClosePrice").alias("closed_listing_count"))
+        metrics.append(("closed_listing_count", F.count("ClosePrice")))
     return metrics
 
 
@@ -65,13 +66,26 @@ def market_summaries(df: DataFrame, metrics, levels=LEVELS) -> DataFrame:
     filled = df.withColumns({k: F.coalesce(F.col(k).cast("string"), F.lit(MISSING_LABEL))
                              if k in df.columns else F.lit(MISSING_LABEL) for k in KEY_COLUMNS})
     sets = [[F.col(k) for k in keys] for _, keys in levels]
-    grouped = filled.groupingSets(sets, *KEY_COLUMNS).agg(*metrics, F.grouping_id().alias("__gid"))
+    aggs = [expr.alias(name) for name, expr in metrics if not isinstance(expr, Median)]
+    grouped = filled.groupingSets(sets, *KEY_COLUMNS).agg(*aggs, F.grouping_id().alias("__gid"))
     level = None
     for name, keys in levels:
         cond = F.col("__gid") == _gid(keys)
         level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
-    names = [c for c in grouped.columns if c not in KEY_COLUMNS and c != "__gid"]
-    return grouped.select(level.alias("summary_level"), *KEY_COLUMNS, *names)
+    plain = [name for name, expr in metrics if not isinstance(expr, Median)]
+    stacked = grouped.select(level.alias("summary_level"), *KEY_COLUMNS, *plain)
+    medians = [(name, m.values) for name, m in metrics if isinstance(m, Median)]
+    if medians:
+        # The same levels as the grouping sets: one copy of each row per level, unused keys null.
+        per_level = [F.struct(F.lit(name).alias("summary_level"),
+                              *[(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in KEY_COLUMNS],
+                              *[values.cast("double").alias(f"__m{i}") for i, (_, values) in enumerate(medians)])
+                     for name, keys in levels]
+        expanded = filled.select(F.inline(F.array(*per_level)))
+        found = quantile_columns(expanded, ["summary_level", *KEY_COLUMNS],
+                                 [(name, F.col(f"__m{i}"), 0.5) for i, (name, _) in enumerate(medians)])
+        stacked = join_by_keys(stacked, found, ["summary_level", *KEY_COLUMNS])
+    return stacked.select("summary_level", *KEY_COLUMNS, *[name for name, _ in metrics])
 
 
 def level_table(stacked: DataFrame, level: str) -> DataFrame:
@@ -85,13 +99,14 @@ def level_table(stacked: DataFrame, level: str) -> DataFrame:
 def sold_monthly_market(enriched: DataFrame) -> DataFrame:
     """Per month: sales, median price, median price per square foot, share above list, mean rate."""
     ppsf = F.when(F.col("LivingArea") > 0, F.col("ClosePrice") / F.col("LivingArea"))
-    return (enriched.groupBy("year_month")
-            .agg(F.count("ListingKey").alias("sales_count"),
-                 exact_median(F.col("ClosePrice")).alias("median_close_price"),
-                 exact_median(ppsf).alias("median_price_per_sqft"),
-                 (F.count_if(F.coalesce(F.col("ClosePrice") > F.col("ListPrice"), F.lit(False)))
-                  / F.count("*")).alias("pct_sold_above_list"),
-                 F.avg("rate_30yr_fixed").alias("average_mortgage_rate")))
+    return grouped_metrics(enriched, ["year_month"], [
+        ("sales_count", F.count("ListingKey")),
+        ("median_close_price", Median(F.col("ClosePrice"))),
+        ("median_price_per_sqft", Median(ppsf)),
+        ("pct_sold_above_list", F.count_if(F.coalesce(F.col("ClosePrice") > F.col("ListPrice"), F.lit(False)))
+         / F.count("*")),
+        ("average_mortgage_rate", F.avg("rate_30yr_fixed")),
+    ])
 
 
 def monthly_preview(stacked: DataFrame, dataset: str, count_col: str, price_col: str, n: int = 12) -> DataFrame:
