@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from abode.config import IQR_MULTIPLIER, OUTLIER_FIELDS
 from abode.functions.stats import percent, round_half_even
 from abode.functions.local import rows_frame
-from abode.operators.quantiles import group_quantiles
+from abode.operators.quantiles import group_quantiles, percentile_fits
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,16 @@ def _quantiles_by_field(df: DataFrame, entries, qs) -> dict:
 def iqr_fences(df: DataFrame, fields=OUTLIER_FIELDS, multiplier: float = IQR_MULTIPLIER) -> tuple[list[Fence], int]:
     """Quartiles of each present field over all its non-null values, and the table's row count."""
     present = [f for f in fields if f in df.columns]
-    row = df.agg(F.count("*").alias("__rows"), *[F.count(f).alias(f"n_{i}") for i, f in enumerate(present)]).collect()[0]
-    qs = _quantiles_by_field(df, [(f, "all", F.col(f)) for f in present], [0.25, 0.75]) if present else {}
+    exprs = [F.count("*").alias("__rows"), *[F.count(f).alias(f"n_{i}") for i, f in enumerate(present)]]
+    fits = percentile_fits(df)
+    if fits:
+        exprs += [F.percentile(f, F.array(F.lit(0.25), F.lit(0.75))).alias(f"q_{i}") for i, f in enumerate(present)]
+    row = df.agg(*exprs).collect()[0]
+    if fits:
+        qs = {(f, "all", q): (row[f"q_{i}"] or [None, None])[j]
+              for i, f in enumerate(present) for j, q in enumerate((0.25, 0.75))}
+    else:
+        qs = _quantiles_by_field(df, [(f, "all", F.col(f)) for f in present], [0.25, 0.75]) if present else {}
     fences = []
     for f in fields:
         if f not in present:
@@ -114,6 +122,11 @@ def outlier_stats(flagged: DataFrame, fences: list[Fence], rows: int) -> Outlier
             continue
         exprs.append(F.count_if(F.col(outlier_flag_name(fence.field))).alias(f"o_{i}"))
         entries += [(fence.field, "before", F.col(fence.field)), (fence.field, "after", F.when(keep, F.col(fence.field)))]
+    if percentile_fits(flagged, rows):
+        exprs += [F.percentile(c, F.lit(0.5)).alias(f"m_{j}") for j, (_, _, c) in enumerate(entries)]
+        row = flagged.agg(*exprs).collect()[0]
+        medians = {(f, part, 0.5): row[f"m_{j}"] for j, (f, part, _) in enumerate(entries)}
+        return OutlierStats(fences, rows, row, medians)
     medians = _quantiles_by_field(flagged, entries, [0.5]) if entries else {}
     return OutlierStats(fences, rows, flagged.agg(*exprs).collect()[0], medians)
 

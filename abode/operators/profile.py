@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from abode.config import EXTREME_IQR_MULTIPLIER, IQR_MULTIPLIER, MARKET_ANALYSIS_FIELDS, PROFILE_FIELDS
 from abode.functions.stats import percent
 from abode.functions.local import rows_frame
-from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys
+from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys, percentile_fits
 
 SUMMARY_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 HISTOGRAM_BINS = 50
@@ -39,6 +39,10 @@ def high_missing_report(profile: DataFrame, threshold: float = 90.0) -> DataFram
     return profile.where(F.col("missing_pct") > threshold)
 
 
+def _percentiles(c, qs) -> F.Column:
+    return F.percentile(c, F.array(*[F.lit(float(q)) for q in qs]))
+
+
 def field_stats(df: DataFrame, fields=PROFILE_FIELDS) -> dict:
     """Count, missing, min, max, mean and summary quantiles of each present field."""
     present = [f for f in fields if f in df.columns]
@@ -47,9 +51,14 @@ def field_stats(df: DataFrame, fields=PROFILE_FIELDS) -> dict:
         c = F.col(f)
         exprs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
                   F.avg(c).alias(f"mean{i}")]
+    fits = percentile_fits(df)
+    if fits:
+        exprs += [_percentiles(F.col(f), SUMMARY_QUANTILES).alias(f"q{i}") for i, f in enumerate(present)]
     row = df.agg(*exprs).collect()[0]
     found = {}
-    if present:
+    if fits:
+        found = {f: dict(zip(SUMMARY_QUANTILES, row[f"q{i}"])) for i, f in enumerate(present) if row[f"q{i}"]}
+    elif present:
         for r in group_quantiles(_values_long(df, present), ["field"], "v", SUMMARY_QUANTILES).collect():
             found.setdefault(r["field"], {})[r["q"]] = r["quantile"]
     out = {}
@@ -73,13 +82,19 @@ def numeric_summary(df: DataFrame, dataset: str, fields=PROFILE_FIELDS) -> DataF
         c = F.col(f)
         exprs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
                   F.avg(c).alias(f"mean{i}")]
+    fits = percentile_fits(df)
+    if fits:
+        exprs += [_percentiles(F.col(f), [q for _, q in SUMMARY_COLUMNS]).alias(f"q{i}") for i, f in enumerate(present)]
     stats = df.agg(*exprs)
     entries = [F.struct(F.lit(f).alias("field"), F.col(f"n{i}").cast("bigint").alias("non_null_count"),
                         (F.col("__rows") - F.col(f"n{i}")).cast("bigint").alias("missing_count"),
                         F.col(f"lo{i}").cast("double").alias("min"), F.col(f"hi{i}").cast("double").alias("max"),
-                        F.col(f"mean{i}").alias("mean"))
+                        F.col(f"mean{i}").alias("mean"),
+                        *([F.col(f"q{i}")[j].alias(name) for j, (name, _) in enumerate(SUMMARY_COLUMNS)] if fits else []))
                for i, f in enumerate(present)]
     per_field = stats.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
+    if fits:
+        return per_field.where(F.col("non_null_count") > 0)
     found = group_quantiles(_values_long(df, present), ["field"], "v", [q for _, q in SUMMARY_COLUMNS])
     wide = found.groupBy("field").agg(*[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
                                         for name, q in SUMMARY_COLUMNS])
@@ -209,6 +224,12 @@ def dom_distribution(sold: DataFrame) -> DataFrame:
     """One row: count and distribution of non-null DaysOnMarket."""
     d = F.col("DaysOnMarket")
     qs = (("p25", 0.25), ("median", 0.5), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99))
+    if percentile_fits(sold):
+        q = _percentiles(d, [v for _, v in qs])
+        return sold.agg(F.count(d).alias("valid_days_on_market_rows"), F.min(d).cast("double").alias("min"),
+                        q.alias("q"), F.avg(d).alias("mean"), F.max(d).cast("double").alias("max")).select(
+            "valid_days_on_market_rows", "min", *[F.col("q")[j].alias(n) for j, (n, _) in enumerate(qs[:2])],
+            "mean", *[F.col("q")[j + 2].alias(n) for j, (n, _) in enumerate(qs[2:])], "max")
     plain = sold.agg(F.count(d).alias("valid_days_on_market_rows"), F.min(d).cast("double").alias("min"),
                      F.avg(d).alias("mean"), F.max(d).cast("double").alias("max")).withColumn("field", F.lit("DaysOnMarket"))
     found = group_quantiles(_values_long(sold, ["DaysOnMarket"]), ["field"], "v", [q for _, q in qs])

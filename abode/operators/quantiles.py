@@ -5,7 +5,9 @@ aggregation buffer in one task. A group holding a third of a very large table
 (one county, one month, or the whole table for table-wide quartiles) would then
 have to fit one executor. Here each quantile is found by rank instead:
 
-1. One aggregate gives each group's count and value range.
+1. One aggregate gives each group's count and value range. When no group has
+   more than ``exact_rows`` values, Spark's ``percentile`` is used as it is: its
+   buffer is then bounded by ``exact_rows`` distinct values per group.
 2. While the interval that holds a wanted rank has more than ``exact_rows``
    values, its values are cut into ``fanout`` equal-width buckets. Bucket counts
    merge map-side, so only (group, bucket) counts cross the shuffle, and a
@@ -14,8 +16,9 @@ have to fit one executor. Here each quantile is found by rank instead:
 3. The values of the final intervals (at most ``exact_rows`` each) are counted
    per distinct value and ranked with a window.
 
-Step 2 only runs for intervals above ``exact_rows`` values; its small state is
-checkpointed after every step, so it needs the session's checkpoint folder.
+Step 2 only runs for intervals above ``exact_rows`` values. Its small state is
+checkpointed after every step, and so is the small result, so the operator
+needs the session's checkpoint folder (``spark.checkpoint.dir``).
 
 The result equals Spark's ``percentile``: linear interpolation between the
 values at ranks floor((n - 1) q) and ceil((n - 1) q) of the group's non-null
@@ -28,6 +31,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,17 +73,30 @@ def _rows_in_intervals(base: DataFrame, intervals: DataFrame, keys: Sequence[str
 
 
 def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], *,
-                    exact_rows: int = EXACT_ROWS, fanout: int = FANOUT) -> DataFrame:
+                    exact_rows: int | None = None, fanout: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` group: keys, q, quantile.
 
     Null values are ignored; a group with no value has no rows. ``qs`` lie in [0, 1].
+    ``exact_rows`` and ``fanout`` default to EXACT_ROWS and FANOUT.
     """
+    exact_rows = EXACT_ROWS if exact_rows is None else exact_rows
+    fanout = FANOUT if fanout is None else fanout
     keys = list(keys)
     qs = sorted({float(q) for q in qs})
     x = F.col(value).cast("double")
-    base = (values.select(*keys, x.alias("__v")).where(F.col("__v").isNotNull())
-            .withColumn("__c", F.when(F.isnan("__v"), _NAN).when(F.col("__v") == float("inf"), _POS)
-                        .when(F.col("__v") == float("-inf"), _NEG).otherwise(_FINITE)))
+    base = values.select(*keys, x.alias("__v")).where(F.col("__v").isNotNull())
+    largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= exact_rows:
+        # Every group has at most exact_rows values, which bounds the buffer of
+        # Spark's percentile (one counter per distinct value, merged map-side).
+        found = base.groupBy(*keys).agg(F.percentile("__v", F.array(*[F.lit(q) for q in qs])).alias("__p"))
+        return found.select(*keys, F.posexplode("__p").alias("__i", "quantile")).select(
+            *keys, F.array(*[F.lit(q) for q in qs])[F.col("__i")].alias("q"), "quantile")
+    # Only the keys and the value are kept, once: every later step reads this
+    # projection instead of recomputing the input's lineage (spills to disk if large).
+    base = (base.withColumn("__c", F.when(F.isnan("__v"), _NAN).when(F.col("__v") == float("inf"), _POS)
+                            .when(F.col("__v") == float("-inf"), _NEG).otherwise(_FINITE))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     finite = F.col("__c") == _FINITE
     stats = base.groupBy(*keys).agg(
         F.count("*").alias("__n"), F.count_if(F.col("__c") == _NEG).alias("__n0"),
@@ -152,11 +169,17 @@ def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequ
     lv, hv, pos = F.col("__lv"), F.col("__hv"), F.col("__pos")
     quantile = (F.when((F.col("__lower") == F.col("__higher")) | (lv == hv), lv)
                 .otherwise((F.col("__higher") - pos) * lv + (pos - F.col("__lower")) * hv))
-    return joined.select(*keys, "q", quantile.alias("quantile"))
+    # The result is small (groups x quantiles): write it once under the checkpoint
+    # folder and release the cached rows, so callers hold no cache and no lineage.
+    result = joined.select(*keys, "q", quantile.alias("quantile")).persist()
+    out = result.checkpoint(eager=True)
+    for cached in (result, base, stats):
+        cached.unpersist()
+    return out
 
 
 def quantile_columns(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, float]], *,
-                     exact_rows: int = EXACT_ROWS, fanout: int = FANOUT) -> DataFrame:
+                     exact_rows: int | None = None, fanout: int | None = None) -> DataFrame:
     """One row per group of ``keys`` with a column per (name, values, q) spec holding that exact quantile.
 
     All specs share one pass: the measures are stacked as (keys, measure, value)
@@ -197,8 +220,28 @@ class Median:
     values: Column
 
 
+def percentile_fits(df: DataFrame, rows: int | None = None) -> bool:
+    """Whether Spark's ``percentile`` may run on ``df`` as it is.
+
+    True when the table has at most EXACT_ROWS rows (``rows`` when the caller
+    already counted them), so no group can hold more values than the bound.
+    """
+    return (df.count() if rows is None else rows) <= EXACT_ROWS
+
+
+def median_or_percentile(expr, fits: bool) -> Column:
+    """A metric as an aggregate: a Median becomes Spark's percentile when the table fits."""
+    if isinstance(expr, Median):
+        if not fits:
+            raise ValueError("a median over a large table goes through quantile_columns")
+        return F.percentile(expr.values, F.lit(0.5))
+    return expr
+
+
 def grouped_metrics(df: DataFrame, keys, metrics) -> DataFrame:
     """``df`` grouped by ``keys`` with the (name, aggregate or Median) metrics, in their order."""
+    if percentile_fits(df):
+        return df.groupBy(*keys).agg(*[median_or_percentile(expr, True).alias(name) for name, expr in metrics])
     aggs = [expr.alias(name) for name, expr in metrics if not isinstance(expr, Median)]
     out = df.groupBy(*keys).agg(*aggs)
     medians = [(name, m.values, 0.5) for name, m in metrics if isinstance(m, Median)]

@@ -1,0 +1,36 @@
+"""The quantile reports through the distributed path, as they run on tables too large for percentile.
+
+The bound on rows ranked in one task is lowered so that the small test tables
+exceed it and every median and quartile is found by bucket refinement.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from abode.operators import quantiles
+from abode.plans import queries as q
+from abode.plans import reference_sql as ref
+
+from helpers import assert_same_rows, duck
+
+CASES = [
+    (q.sold_monthly_market, ref.SOLD_MONTHLY_MARKET_SQL),
+    (q.iqr_thresholds, ref.IQR_THRESHOLDS_SQL),
+    (q.county_price_report, ref.COUNTY_PRICE_REPORT_SQL),
+    (q.dom_distribution, ref.DOM_DISTRIBUTION_SQL),
+    (q.numeric_summary, ref.NUMERIC_SUMMARY_SQL),
+    (q.before_after_medians, ref.BEFORE_AFTER_MEDIANS_SQL),
+    (q.boxplot_stats, ref.BOXPLOT_STATS_SQL),
+]
+
+
+@pytest.fixture
+def small_bound(monkeypatch):
+    monkeypatch.setattr(quantiles, "EXACT_ROWS", 100)
+    monkeypatch.setattr(quantiles, "FANOUT", 16)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_distributed_quantiles_match_reference_sql(spark, sf0001, small_bound, job, sql):
+    assert_same_rows(job(spark, sf0001), duck(sf0001), sql)
