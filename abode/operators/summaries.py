@@ -61,15 +61,16 @@ def _gid(level_keys) -> int:
     return sum(1 << (n - 1 - i) for i, k in enumerate(KEY_COLUMNS) if k not in level_keys)
 
 
-def market_summaries(df: DataFrame, metrics, levels=LEVELS) -> DataFrame:
+def market_summaries(df: DataFrame, metrics, levels=LEVELS, rows: int | None = None) -> DataFrame:
     """Stacked summaries: summary_level, the four keys (null where a level doesn't use one), metrics.
 
     Null key values become 'Missing' before grouping, so they are told apart from unused keys.
+    ``rows``, when given, is an upper bound on the table's row count known from an earlier stage.
     """
     filled = df.withColumns({k: F.coalesce(F.col(k).cast("string"), F.lit(MISSING_LABEL))
                              if k in df.columns else F.lit(MISSING_LABEL) for k in KEY_COLUMNS})
     sets = [[F.col(k) for k in keys] for _, keys in levels]
-    fits = percentile_fits(df)
+    fits = percentile_fits(df, rows)
     aggs = [median_or_percentile(expr, fits).alias(name) for name, expr in metrics
             if fits or not isinstance(expr, Median)]
     grouped = filled.groupingSets(sets, *KEY_COLUMNS).agg(*aggs, F.grouping_id().alias("__gid"))

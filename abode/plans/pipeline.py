@@ -217,7 +217,8 @@ class MarketPipeline:
         def build():
             eng = self.engineered(ds)
             metrics = summ.sold_metrics() if ds == "sold" else summ.listing_metrics("ClosePrice" in eng.columns)
-            stacked = summ.market_summaries(eng, metrics)
+            # The outlier stage counted its input; later stages only drop rows.
+            stacked = summ.market_summaries(eng, metrics, rows=self.outliers(ds)[2].rows)
             out = self._out(stacked, f"summaries/{ds}_stacked")
             if self.writes("summaries"):
                 for level, _ in summ.LEVELS:
