@@ -8,7 +8,7 @@ operator keyed by field (or county), so no task holds a whole column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -16,6 +16,7 @@ from abode.config import EXTREME_IQR_MULTIPLIER, IQR_MULTIPLIER, MARKET_ANALYSIS
 from abode.functions.stats import percent
 from abode.functions.local import rows_frame
 from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys, percentile_fits
+from abode.operators.topk import top_n
 
 SUMMARY_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 HISTOGRAM_BINS = 50
@@ -275,8 +276,7 @@ def county_price_report(sold: DataFrame) -> DataFrame:
 def top_counties(sold: DataFrame, min_sales: int = 100, n: int = 10) -> DataFrame:
     """The ``n`` counties with the highest median price among those with at least ``min_sales``."""
     report = county_price_report(sold).where(F.col("sold_count") >= min_sales)
-    w = Window.orderBy(F.desc("median_close_price"), F.asc("CountyOrParish"))
-    return (report.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return (top_n(report, n, [F.desc("median_close_price"), F.asc("CountyOrParish")])
             .select("rank", "CountyOrParish", "sold_count", "median_close_price", "average_close_price"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abode.config import UNASSIGNED_LABEL
+from abode.operators.topk import top_n
 
 DEFAULT_CELL_SIZE = 0.05
 # Edges a broadcast lookup side may hold (about 40 bytes each).
@@ -143,11 +144,8 @@ def district_mapping_summary(assigned: DataFrame, dataset: str) -> DataFrame:
 
 def top_districts(assigned: DataFrame, dataset: str, n: int = 25) -> DataFrame:
     """The ``n`` districts with most rows; unassigned rows compete as one group."""
-    from pyspark.sql import Window
     counts = (assigned.groupBy(F.coalesce("UnifiedSchoolDistrict", F.lit(UNASSIGNED_LABEL))
                                .alias("UnifiedSchoolDistrict"))
               .agg(F.count("*").alias("row_count")))
-    w = Window.orderBy(F.desc("row_count"), F.asc("UnifiedSchoolDistrict"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= n)
+    return (top_n(counts, n, [F.desc("row_count"), F.asc("UnifiedSchoolDistrict")])
             .select(F.lit(dataset).alias("dataset"), "rank", "UnifiedSchoolDistrict", "row_count"))

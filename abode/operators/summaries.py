@@ -10,12 +10,13 @@ levels, which never holds a whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abode.config import MISSING_LABEL
 from abode.operators.quantiles import (Median, grouped_metrics, join_by_keys, median_or_percentile, percentile_fits,
                                        quantile_columns)
+from abode.operators.topk import top_n
 
 KEY_COLUMNS = ("year_month", "CountyOrParish", "City", "UnifiedSchoolDistrict")
 LEVELS = (
@@ -118,8 +119,7 @@ def sold_monthly_market(enriched: DataFrame) -> DataFrame:
 def monthly_preview(stacked: DataFrame, dataset: str, count_col: str, price_col: str, n: int = 12) -> DataFrame:
     """The ``n`` earliest months of a stacked summary's monthly level."""
     monthly = stacked.where(F.col("summary_level") == "monthly")
-    w = Window.orderBy("year_month")
-    return (monthly.select("year_month", F.col(count_col).cast("bigint").alias("row_count"),
-                           F.col(price_col).alias("median_price"))
-            .withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= n)
+    months = monthly.select("year_month", F.col(count_col).cast("bigint").alias("row_count"),
+                            F.col(price_col).alias("median_price"))
+    return (top_n(months, n, [F.asc("year_month")], "__n")
             .select(F.lit(dataset).alias("dataset"), "year_month", "row_count", "median_price"))
