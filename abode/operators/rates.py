@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from abode.config import BROADCAST_ROW_LIMIT, DatasetSpec
 from abode.functions.text import year_month
+from abode.operators.quantiles import join_by_keys
 
 RATE_COLUMNS = ("rate_30yr_fixed", "weekly_observation_count", "first_weekly_observation",
                 "last_weekly_observation")
@@ -117,7 +118,7 @@ def rates_in_use(monthly: DataFrame, fact_months: DataFrame) -> DataFrame:
 
 def rate_join_summary(source: DataFrame, enriched: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Shapes before and after the join, key column, month range and rate statistics."""
-    before = source.agg(F.count("*").cast("bigint").alias("source_rows"))
+    before = source.agg(F.count("*").cast("bigint").alias("source_rows")).withColumn("dataset", F.lit(spec.name))
     after = enriched.agg(
         F.count("*").cast("bigint").alias("enriched_rows"),
         F.min("year_month").alias("min_year_month"),
@@ -126,9 +127,10 @@ def rate_join_summary(source: DataFrame, enriched: DataFrame, spec: DatasetSpec)
         F.min("rate_30yr_fixed").alias("min_rate_30yr_fixed"),
         F.max("rate_30yr_fixed").alias("max_rate_30yr_fixed"),
         F.avg("rate_30yr_fixed").alias("mean_rate_30yr_fixed"),
-    )
-    return before.crossJoin(after).select(
-        F.lit(spec.name).alias("dataset"), "source_rows", "enriched_rows",
+    ).withColumn("dataset", F.lit(spec.name))
+    # Each side is one aggregate row for the dataset.
+    return join_by_keys(before, after, ["dataset"]).select(
+        "dataset", "source_rows", "enriched_rows",
         F.lit(len(source.columns)).cast("int").alias("source_columns"),
         F.lit(len(enriched.columns)).cast("int").alias("enriched_columns"),
         F.lit(spec.date_column).alias("merge_date_column"),
