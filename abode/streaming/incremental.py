@@ -7,6 +7,9 @@ atomically through a :class:`Ledger`:
   normal file, or from its ``_filled`` file until the normal one lands;
 * the current state of every listing: later landings replace earlier versions
   of a ListingKey (latest ``landed_at``, then latest ContractStatusChangeDate).
+  Each landed file is committed as a small delta, so a landing writes only its
+  own rows; every few deltas a compaction folds them into a new base. The
+  current table is the base merged with the deltas after it.
 
 A run processes, in landing order, the files that landed since the last
 committed file; stopping at any point and running again gives the same table.
@@ -113,38 +116,75 @@ def merge_current_state(current: DataFrame | None, rows: DataFrame) -> DataFrame
 
 
 class CurrentStateTable:
-    """One current record per listing, upserted one landed listing file at a time."""
+    """One current record per listing, upserted one landed listing file at a time.
 
-    def __init__(self, spark: SparkSession, path: str, spec: DatasetSpec = LISTINGS):
+    The merge is a maximum per ListingKey, so the base and its deltas can be
+    merged in any grouping: a landing writes one delta (its own rows), and after
+    ``compact_every`` deltas their merge with the base is written as the new base.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: DatasetSpec = LISTINGS, compact_every: int = 8):
         self.spark = spark
         self.spec = spec
+        self.compact_every = compact_every
         self.ledger = Ledger(spark, path)
 
-    def current_path(self, entries=None) -> str | None:
-        entries = self.ledger.entries() if entries is None else entries
-        paths = [e.data_path for e in entries if e.data_path]
-        return paths[-1] if paths else None
+    @staticmethod
+    def layout(entries) -> tuple[str | None, list[str]]:
+        """(latest base folder, delta folders committed after it) from the ledger entries."""
+        base, covered = None, -1
+        for e in entries:
+            p = payload(e)
+            if p.get("kind") == "base":
+                base, covered = e.data_path, p["covers"]
+        deltas = [e.data_path for e in entries
+                  if payload(e).get("kind") == "delta" and e.seq > covered and e.data_path]
+        return base, deltas
+
+    def _merged(self, entries) -> DataFrame | None:
+        base, deltas = self.layout(entries)
+        if base is None and not deltas:
+            return None
+        current = self.spark.read.parquet(base) if base else None
+        if not deltas:
+            return current
+        return merge_current_state(current, self.spark.read.parquet(*deltas))
 
     def run(self, extract: DataFrame, landed_files: DataFrame, stop_after: int | None = None) -> int:
+        """Commit every landed file not yet in the ledger, in landing order; returns files committed."""
         entries = self.ledger.entries()
         done = {e.unit for e in entries}
-        path = self.current_path(entries)
         seq = (max(e.seq for e in entries) + 1) if entries else 0
+        pending = len(self.layout(entries)[1])
         committed = 0
         for f in landed_in_order(landed_files, self.spec):
             if f.file_name in done:
                 continue
             if stop_after is not None and committed >= stop_after:
                 break
-            current = self.spark.read.parquet(path) if path else None
-            merged = merge_current_state(current, file_rows(extract, f.file_name, self.spec, keep_landed_at=True))
-            path = self.ledger.write_data(merged, f"version={seq:06d}")
-            self.ledger.record(f.file_name, path, {"month": f.year_month}, seq=seq)
+            rows = file_rows(extract, f.file_name, self.spec, keep_landed_at=True).where(F.col("ListingKey").isNotNull())
+            path = self.ledger.write_data(rows, f"delta={seq:06d}")
+            self.ledger.record(f.file_name, path, {"month": f.year_month, "kind": "delta"}, seq=seq)
             done.add(f.file_name)
             seq += 1
             committed += 1
+            pending += 1
+            if pending >= self.compact_every:
+                self.compact(seq)
+                seq += 1
+                pending = 0
         return committed
 
+    def compact(self, seq: int | None = None) -> None:
+        """Write the base merged with its deltas as the new base, covering every committed delta."""
+        entries = self.ledger.entries()
+        seq = self.ledger.next_seq() if seq is None else seq
+        merged = self._merged(entries)
+        if merged is None:
+            return
+        covers = max(e.seq for e in entries)
+        path = self.ledger.write_data(merged, f"base={seq:06d}")
+        self.ledger.record(f"compaction-{seq:06d}", path, {"kind": "base", "covers": covers}, seq=seq)
+
     def table(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+        return self._merged(self.ledger.entries())

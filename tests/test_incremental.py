@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import tempfile
 
 from abode.config import LISTINGS, SOLD
@@ -56,13 +58,14 @@ def test_normal_file_landing_after_filled_replaces_the_month(spark):
 
 
 
-def test_current_state_keeps_latest_version(spark, sf0001):
+@pytest.mark.parametrize("compact_every", [3, 100])
+def test_current_state_keeps_latest_version(spark, sf0001, compact_every):
     extract = read_table(spark, sf0001, "listing_extract")
     landed = read_table(spark, sf0001, "landed_files")
     path = _scratch() + "/listings"
-    t = CurrentStateTable(spark, path, LISTINGS)
+    t = CurrentStateTable(spark, path, LISTINGS, compact_every=compact_every)
     t.run(extract, landed, stop_after=5)
-    t2 = CurrentStateTable(spark, path, LISTINGS)
+    t2 = CurrentStateTable(spark, path, LISTINGS, compact_every=compact_every)
     t2.run(extract, landed)
     assert t2.run(extract, landed) == 0
     sql = "WITH " + ref._CANDIDATES + r""",
