@@ -102,14 +102,19 @@ class MonthlyAppendTable:
 def merge_current_state(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Keep one row per ListingKey: latest landed_at, then latest ContractStatusChangeDate (null oldest).
 
+    Rows tied on both are interchangeable; the one kept is chosen by a hash of its values.
+
     The merge takes a maximum per key, so merging months in any grouping or
     order, or merging a month twice, gives the same table.
     """
     rows = rows.where(F.col("ListingKey").isNotNull())
     union = rows if current is None else current.unionByName(rows)
     cols = union.columns
+    # Rows still tied are interchangeable; a hash of the whole row picks the same
+    # one whatever the grouping, so every read of the table gives the same rows.
     order = F.struct(F.col("landed_at"),
-                     F.coalesce(F.col("ContractStatusChangeDate"), F.lit("0001-01-01").cast("date")))
+                     F.coalesce(F.col("ContractStatusChangeDate"), F.lit("0001-01-01").cast("date")),
+                     F.xxhash64(*[F.col(c) for c in cols]))
     return (union.groupBy("ListingKey")
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("r"))
             .select(*[F.col("r")[c].alias(c) for c in cols]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 import tempfile
@@ -9,7 +11,7 @@ import tempfile
 from abode.config import LISTINGS, SOLD
 from abode.plans import reference_sql as ref
 from abode.sources.tables import read_table
-from abode.streaming.incremental import CurrentStateTable, MonthlyAppendTable
+from abode.streaming.incremental import CurrentStateTable, MonthlyAppendTable, merge_current_state
 
 from helpers import assert_same_rows, duck
 
@@ -86,3 +88,19 @@ best AS (
 SELECT ListingKey, landed_at, CASE WHEN csc = DATE '0001-01-01' THEN NULL ELSE csc END AS ContractStatusChangeDate
 FROM best"""
     assert_same_rows(t2.table(), duck(sf0001), sql, columns=["ListingKey", "landed_at", "ContractStatusChangeDate"])
+
+
+def test_tied_versions_resolve_the_same_in_any_grouping(spark):
+    # Made-up versions of one listing tied on landed_at and status date, differing only in City,
+    # plus an older version and a second listing.
+    t, d = dt.datetime(2024, 3, 1), dt.date(2024, 2, 20)
+    schema = "ListingKey string, landed_at timestamp_ntz, ContractStatusChangeDate date, City string"
+    a = [("k1", t, d, "Alpha")]
+    b = [("k1", t, d, "Beta"), ("k1", dt.datetime(2024, 1, 1), d, "Old"), ("k2", t, None, "Gamma")]
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    results = [merge_current_state(frame(a), frame(b)), merge_current_state(frame(b), frame(a)),
+               merge_current_state(None, frame(b + a)),
+               merge_current_state(merge_current_state(None, frame(b[:1])), frame(a + b[1:]))]
+    picked = [sorted((r["ListingKey"], r["City"]) for r in df.collect()) for df in results]
+    assert all(p == picked[0] for p in picked)
+    assert [k for k, _ in picked[0]] == ["k1", "k2"] and picked[0][0][1] in ("Alpha", "Beta")
