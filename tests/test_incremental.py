@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 
-import tempfile
-
 from abode.config import LISTINGS, SOLD
 from abode.plans import reference_sql as ref
 from abode.sources.tables import read_table
