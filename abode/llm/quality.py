@@ -65,7 +65,10 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         lambda a, x: F.struct((a["n"] + x + 3 - F.greatest(a["end"], x)).alias("n"), (x + 3).alias("end")),
         lambda a: a["n"])
     df = df.withColumn("n_repeat_words", covered).drop("repeated")
-    return df.select(key, *(F.col(c).cast("long").alias(c) for c in df.columns if c != key))
+    # A filter on the result must not be pushed down into these expressions, which would then be computed once for each
+    # mention. It stops at a generator.
+    row = F.struct(key, *(F.col(c).cast("long").alias(c) for c in df.columns if c != key))
+    return df.select(F.inline(F.array(row)))
 
 
 @dataclass(frozen=True)
