@@ -105,6 +105,10 @@ def best_test(x: np.ndarray, bad: np.ndarray, names: list[str], cuts: int = 64)
                 p, n = (inside & bad).sum(), inside.sum()
                 if p and (gain := p * (np.log2(p / n) - before)) > best:
                     best, found = gain, (name, above, float(value))
+    if found:  # between the values it parts, so that neither side is tied to the rows seen
+        name, above, value = found
+        higher = x[:, names.index(name)][x[:, names.index(name)] > value]
+        found = name, above, value if not len(higher) else (value + float(higher.min())) / 2
     return best, found
 
 
@@ -117,7 +121,7 @@ def learn_rules(x: np.ndarray, bad: np.ndarray, names: list[str], precision: flo
     ``least`` of them, or ``most`` rules are found.
     """
     rules: list[Rule] = []
-    part = np.arange(len(x)) % 3 == 0
+    part = np.random.default_rng(0).random(len(x)) < 1 / 3
     left = np.ones(len(x), bool)
     while len(rules) < most:
         grow, prune = left & ~part, left & part
