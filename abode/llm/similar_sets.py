@@ -9,9 +9,10 @@ The lists are long where documents are near copies of each other. Most of their
 of similar sets:
 
 * Equal sets are one class with one representative.
-* In each list, sets are first compared only with the set that shares most keys with others. Linked sets form components.
-* A list whose sets belong to one component is done: its answers follow. Only components that meet in a list are then
-  compared with each other, and one link between two components answers for all their members.
+* Each list is led by the set that shares most keys with others, and its sets are first compared with the leader alone.
+  Linked sets form components, within which all answers follow.
+* Only sets apart from their leader's component are then compared with all sets that have this leader. Any two sets of a
+  list have a leader in common, so no pair is missed. A link to a component answers for all its members.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from abode.plans.workspace import Workspace
 KEYS = 40
 #: Hashes among which repeated shingles are looked for, and repeats there that make one worth reporting.
 SCAN, REPEATS = 4_000_000, 3
-#: Sets compared in one block; larger components and longer lists are dealt to several tasks.
+#: Sets in a block; those of a leader with more are dealt to several tasks.
 BLOCK = 500
 PACKED = 5
 
@@ -102,70 +103,70 @@ def unpack(data: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
-class Known:
-    """Sets that others are compared with, all at once."""
+class Group:
+    """Sets of one block, an index over them, and which of their components have met."""
 
     def __init__(self):
-        self.ids, self.sizes, self.sets, self.index = [], [], [], None
-
-    def add(self, key: int, size: int, hashes: np.ndarray) -> None:
-        self.ids.append(key)
-        self.sizes.append(size)
-        self.sets.append(hashes)
-        self.index = None
-
-    def linked(self, size: int, hashes: np.ndarray, percent: int) -> int | None:
-        """The id of a set that is similar enough, the most similar one, or None."""
-        if not self.ids:
-            return None
+        self.rows, self.index, self.parent = [], None, {}
+
+    def root(self, component: int) -> int:
+        while (above := self.parent.get(component, component)) != component:
+            self.parent[component] = self.parent.get(above, above)
+            component = above
+        return component
+
+    def links(self, component: int, size: int, hashes: np.ndarray, percent: int) -> Iterator[int]:
+        """Ids of similar sets: one for each component that this set was not known to belong to."""
+        if not self.rows:
+            return
         if self.index is None:
-            every = np.concatenate(self.sets)
+            every = np.concatenate([r[3] for r in self.rows])
             order = np.argsort(every, kind="stable")
-            owner = np.repeat(np.arange(len(self.ids)), list(map(len, self.sets)))
-            self.index = every[order], owner[order], np.array(self.sizes)
+            owner = np.repeat(np.arange(len(self.rows)), [len(r[3]) for r in self.rows])
+            self.index = every[order], owner[order], np.array([r[2] for r in self.rows])
         every, owner, sizes = self.index
         low, high = np.searchsorted(every, hashes, "left"), np.searchsorted(every, hashes, "right")
         n = high - low
         at = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
         shared = np.bincount(owner[at], minlength=len(sizes))
-        union = sizes + size - shared
-        good = np.flatnonzero(100 * shared >= percent * union)
-        return self.ids[good[np.argmax(shared[good] / union[good])]] if len(good) else None
+        for k in np.flatnonzero(100 * shared >= percent * (sizes + size - shared)):
+            mine, other = self.root(component), self.root(self.rows[k][1])
+            if mine != other:
+                self.parent[mine] = other
+                yield self.rows[k][0]
 
 
-def compare(pairs: DataFrame, members: DataFrame, percent: int, partitions: int) -> DataFrame:
-    """Links between the members of components ``a`` and ``b`` for every row of ``pairs``.
+def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int, partitions: int) -> DataFrame:
+    """Links between ``known`` and ``probes`` (``lead``, ``doc_id``) of the same ``lead``.
 
-    ``members`` holds ``component``, ``doc_id``, ``size`` and ``hashes``. Each member of ``b`` gets at most one link to
-    each block of ``a``, whose members are known to be connected.
+    ``sets`` holds ``doc_id``, ``component``, ``size`` and ``hashes``. Both sides are dealt to blocks, and each pair of
+    blocks is one unit of work. A link is left out where links found before imply it.
     """
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    weight = members.groupBy("component").agg(F.count("*").alias("n"))
-    inner = pairs.select("a").distinct().join(weight, F.col("a") == F.col("component")).select("a", F.col("n").alias("na"))
-    outer = pairs.join(weight, F.col("b") == F.col("component")).groupBy("a").agg(F.sum("n").alias("nb"))
-    plan = inner.join(outer, "a").select("a", blocks(F.col("na")).alias("ka"), blocks(F.col("nb")).alias("kb"))
+    blocks = lambda df, name: df.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    plan = blocks(known, "across").join(blocks(probes, "down"), "lead")
     part = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = plan.join(members, F.col("a") == F.col("component")).select(
-        "a", part("ka").alias("ia"), every("kb").alias("ib"), F.lit(0).alias("side"), "doc_id", "size", "hashes")
-    right = pairs.join(plan, "a").join(members, F.col("b") == F.col("component")).select(
-        "a", every("ka").alias("ia"), part("kb").alias("ib"), F.lit(1).alias("side"), "doc_id", "size", "hashes")
+    left = known.join(plan, "lead").select("lead", part("across").alias("i"), every("down").alias("j"),
+                                           F.lit(0).alias("side"), "doc_id")
+    right = probes.join(plan, "lead").select("lead", every("across").alias("i"), part("down").alias("j"),
+                                             F.lit(1).alias("side"), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, known = None, Known()
+        at, group = None, Group()
         for batch in batches:
             found = []
-            for a, ia, ib, side, key, size, hashes in zip(*(c.to_pylist() for c in batch.columns)):
-                if group != (a, ia, ib):
-                    group, known = (a, ia, ib), Known()
+            for *block, side, key, component, size, hashes in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != block:
+                    at, group = block, Group()
                 if side == 0:
-                    known.add(key, size, unpack(hashes))
-                elif (other := known.linked(size, unpack(hashes), percent)) is not None:
-                    found.append((key, other))
+                    group.rows.append((key, component, size, unpack(hashes)))
+                else:
+                    found += [(key, other) for other in group.links(component, size, unpack(hashes), percent)]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    together = left.unionByName(right).repartition(partitions, "a", "ia", "ib")
-    return together.sortWithinPartitions("a", "ia", "ib", "side").mapInArrow(run, "a long, b long")
+    together = left.unionByName(right).join(sets, "doc_id").select(
+        "lead", "i", "j", "side", "doc_id", "component", "size", "hashes").repartition(partitions, "lead", "i", "j")
+    return together.sortWithinPartitions("lead", "i", "j", "side").mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 50_000) -> DataFrame:
@@ -196,30 +197,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     shared = space.write(listed.join(lists, "key"), "shared")
     support = shared.groupBy("doc_id").agg(F.sum("n").alias("support"))
     leaders = shared.join(support, "doc_id").groupBy("key").agg(F.max(F.struct("support", "doc_id")).alias("lead"))
-    tested = space.write(shared.join(leaders, "key").select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"))
-                         .filter("a <> b").distinct(), "first-pairs")
+    near = space.write(shared.join(leaders, "key").select(F.col("lead.doc_id").alias("lead"), "doc_id").distinct(), "near")
 
     sets = space.write(packed_sets(docs.join(support.select("doc_id"), "doc_id", "left_semi"), width), "sets")
-    links = space.write(compare(tested, sets.withColumn("component", F.col("doc_id")), percent, partitions), "links")
+    alone = sets.withColumn("component", F.col("doc_id"))
+    heads = near.select("lead", F.col("lead").alias("doc_id")).distinct()
+    links = space.write(compare(heads, near.filter("lead <> doc_id"), alone, percent, partitions), "links")
     known = components(links, space, "first")
 
-    of = known.select(F.col("node").alias("doc_id"), "component")
-    members = space.write(sets.select("doc_id", "size").join(of, "doc_id", "left").select(
-        "doc_id", "size", F.coalesce("component", "doc_id").alias("component")), "members")
-    met = shared.select("key", "doc_id").join(members, "doc_id").select("key", "component").distinct()
-    open_keys = met.groupBy("key").count().filter("count > 1").select("key")
-    met = space.write(met.join(open_keys, "key"), "met")
-    weight = members.groupBy("component").agg(F.count("*").alias("n"), F.min("size").alias("least"))
-    side = lambda c: weight.select(F.col("component").alias(c), F.col("n").alias(f"n{c}"), F.col("least").alias(f"least{c}"))
-    pairs = (met.select("key", F.col("component").alias("a")).join(met.select("key", F.col("component").alias("b")), "key")
-             .filter("a < b").groupBy("a", "b").agg(F.count("*").alias("times"))
-             .join(side("a"), "a").join(side("b"), "b")
-             # long sets that are linked share many keys; a single one is a shared passage
-             .filter(f"times > 1 or least(leasta, leastb) < {3 * KEYS}"))
-    larger = F.col("na") >= F.col("nb")
-    pairs = space.write(pairs.select(F.when(larger, F.col("a")).otherwise(F.col("b")).alias("a"),
-                                     F.when(larger, F.col("b")).otherwise(F.col("a")).alias("b")), "second-pairs")
-    more = compare(pairs, members.select("doc_id", "component").join(sets, "doc_id"), percent, partitions)
+    grouped = alone.drop("component").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    of = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+    apart = near.join(of("lead"), "lead", "left").join(of("doc_id"), "doc_id", "left").filter(
+        F.coalesce("lead_component", "lead") != F.coalesce("doc_id_component", "doc_id")).select("lead", "doc_id")
+    apart = space.write(apart, "apart")
+    more = compare(near.join(apart.select("lead").distinct(), "lead"), apart, grouped, percent, partitions)
     known = components(links.unionByName(more), space, "all")
 
     first = classes.join(known.withColumnRenamed("node", "first_id"), "first_id", "left").select(
