@@ -96,6 +96,9 @@ class MarketPipeline:
                 return df
             counts = self.ingest_counts(ds).agg(F.sum("row_count").alias("rows"),
                                                 F.sum("residential_rows").alias("kept")).collect()[0]
+            union = landed.keep_chosen_rows(self.extract(ds), self.chosen(ds)).count()
+            if union != (counts["rows"] or 0):
+                raise RuntimeError(f"{ds}: the union holds {union} rows, but its files hold {counts['rows']}")
             self.workspace.write(self.ingest_counts(ds), f"combine/{ds}_ingest_counts")
             out = self.workspace.write(df, f"combine/{ds}")
             written = out.count()
@@ -179,9 +182,9 @@ class MarketPipeline:
     # Outliers
 
     def outlier_input(self, ds: str) -> DataFrame:
-        """The district-enriched table if that stage ran, else the cleaned table."""
-        if ("districted", ds) in self._memo:
-            return self._memo[("districted", ds)]
+        """The district-enriched table if that stage ran or the outlier tables are written, else the cleaned table."""
+        if ("districted", ds) in self._memo or self.writes("outliers"):
+            return self.districted(ds)
         return self.cleaned(ds)
 
     def outliers(self, ds: str):

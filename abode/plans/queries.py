@@ -16,6 +16,7 @@ from abode.operators import profile as prof, quality as qual, rates as rt, spati
 from abode.operators import summaries as summ
 from abode.operators.quality import QUALITY_FLAGS
 from abode.plans.pipeline import MarketPipeline, monthly_preview_of
+from abode.plans.workspace import Workspace
 from abode.sources import boundaries, feed, landed
 from abode.sources.rates import rates_scan
 from abode.sources.tables import read_table
@@ -322,8 +323,11 @@ def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column's group; the number of columns per group is written beside it."""
     _, c = _combined(spark, data_dir)
-    return _both(lambda ds: prof.field_groups(c[ds], ds))
+    groups = _both(lambda ds: prof.field_groups(c[ds], ds))
+    Workspace(spark, name="field-groups").write(prof.field_group_counts(groups), "column_counts")
+    return groups
 
 
 def _sold(spark, data_dir) -> DataFrame:
@@ -408,11 +412,11 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feed pages
 
 def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    from abode.plans.workspace import Workspace
     pages = read_table(spark, data_dir, "feed_pages")
     ws = Workspace(spark, name="feed")
     out = ws.write(feed.feed_extract(pages), "feed/extract", partition_by=["dataset", "window_start"])
-    ws.write(feed.pages_without_records(pages), "feed/pages_without_records")
+    without = ws.write(feed.pages_without_records(pages), "feed/pages_without_records")
+    ws.write(without.groupBy("dataset").agg(F.count("*").alias("page_count")), "feed/pages_without_records_count")
     return out.select("page_id", "record_no", "dataset", "window_start", *feed.FEED_FIELDS)
 
 
@@ -421,7 +425,6 @@ def feed_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from abode.plans.workspace import Workspace
     typed = feed.feed_typed_records(feed.feed_extract(read_table(spark, data_dir, "feed_pages")))
     ws = Workspace(spark, name="feed")
     typed = ws.write(typed, "feed/typed")
@@ -435,7 +438,6 @@ def feed_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_append_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit every landed sold file in landing order into the per-month combined table."""
-    from abode.plans.workspace import Workspace
     from abode.streaming.incremental import MonthlyAppendTable
     ws = Workspace(spark, name="append")
     table = MonthlyAppendTable(spark, ws.location("sold"), SOLD)
@@ -449,7 +451,6 @@ CURRENT_STATE_COLUMNS = ("ListingKey", "source_file")
 
 def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every landed listing file in landing order into the current-state table."""
-    from abode.plans.workspace import Workspace
     from abode.streaming.incremental import CurrentStateTable
     ws = Workspace(spark, name="current-state")
     table = CurrentStateTable(spark, ws.location("listings"), LISTINGS)

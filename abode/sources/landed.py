@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abode.config import BROADCAST_ROW_LIMIT, FIRST_MONTH, LAST_MONTH, DatasetSpec
+from abode.config import FIRST_MONTH, LAST_MONTH, DatasetSpec
 
 # File names of the two extracts: prefix, six-digit month, optional _filled, .csv.
-_NAME_PATTERN = r"^(MLSListing|MLSSold)([0-9]{6})(_filled)?\.csv$"
+_NAME_PATTERN = r"^(MLSListing|MLSSold)([0-9]{6})(_filled)?\.csv\z"
 
 
 class MissingMonthsError(RuntimeError):
@@ -29,7 +29,7 @@ def candidate_files(landed_files: DataFrame) -> DataFrame:
     filled = F.regexp_extract("file_name", _NAME_PATTERN, 3) != ""
     dataset = (F.when((prefix == "MLSListing") & ~filled, F.lit("listings"))
                .when(prefix == "MLSSold", F.lit("sold")))
-    real_month = F.try_to_date(F.concat(month, F.lit("01")), "yyyyMMdd").isNotNull()
+    real_month = F.try_to_date(F.concat(month, F.lit("01")), "yyyyMMdd").isNotNull() & (month >= "000101")
     return (landed_files
             .where((F.col("byte_size") > 0) & F.col("file_name").rlike(_NAME_PATTERN))
             .select("file_name", dataset.alias("dataset"), month.alias("year_month"),
@@ -99,21 +99,12 @@ def chosen_files(landed_files: DataFrame, spec: DatasetSpec, first_month: str |
 
 def chosen_file_names(chosen: DataFrame) -> list[str]:
     """Collect the chosen file names (one per month) for a pushed-down IN filter on the scan."""
-    names = [r.chosen_file for r in chosen.select("chosen_file").limit(BROADCAST_ROW_LIMIT + 1).collect()]
-    if len(names) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many chosen files for an IN filter; use keep_chosen_rows with a join")
-    return sorted(names)
+    return sorted(r.chosen_file for r in chosen.select("chosen_file").collect())
 
 
 def keep_chosen_rows(extract: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of ``extract`` whose source_file is a chosen file.
 
-    The chosen list has one name per month, so it is inlined as an IN filter that
-    reaches the Parquet scan; a manifest too long for that falls back to a
-    left-semi join.
+    The chosen list has one name per month, so it is inlined as an IN filter that reaches the Parquet scan.
     """
-    try:
-        names = chosen_file_names(chosen)
-    except ValueError:
-        return extract.join(chosen.select(F.col("chosen_file").alias("source_file")), "source_file", "left_semi")
-    return extract.where(F.col("source_file").isin(names))
+    return extract.where(F.col("source_file").isin(chosen_file_names(chosen)))
