@@ -2,8 +2,8 @@
 
 All shingles have one order: by hash, with the most frequent ones last. If two sets share at least three quarters of
 their union, two neighbours in the order of the union belong to both sets, and such a pair stands in the first half of
-each set. So the pairs of neighbours in the first half are the keys under which a set is listed. Beyond ``KEYS`` pairs the
-chance that linked sets have none in common is below one in a billion, so longer halves are skipped as a block.
+each set. So the pairs of neighbours in the first half are the keys under which a set is listed. All of them are needed: in
+a large group of edited copies the shared shingles are frequent, and those of each copy's own edits come before them.
 
 The lists are long where documents are near copies of each other. Most of their comparisons are skipped by what is known
 of similar sets:
@@ -31,7 +31,6 @@ from abode.llm.shingles import shingle_sets
 from abode.llm.texts import map_texts, text_of
 from abode.plans.workspace import Workspace
 
-KEYS = 40
 #: Hashes among which repeated shingles are looked for, and repeats there that make one worth reporting.
 SCAN, REPEATS = 4_000_000, 3
 #: Sets in a block; those of a leader with more are dealt to several tasks.
@@ -77,7 +76,7 @@ def list_keys(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
                 if len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     s = np.concatenate([s[~late], s[late]])
-                s = s[:min(KEYS + 1, len(s) // 2 + 2)]
+                s = s[:len(s) // 2 + 2]
                 yield (mix(s[:-1] * np.uint64(3) + s[1:]).view(np.int64).tolist(),)
         return keys
 

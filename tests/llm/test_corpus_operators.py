@@ -137,6 +137,23 @@ def test_similar_documents_equal_all_pairs(docs, empty, texts):
     assert similar_sets.similar_documents(empty).count() == 0
 
 
+def test_copies_with_many_edits_of_their_own_are_linked(spark):
+    """Made-up copies of one text, each with ten words changed: their shared shingles are the frequent ones."""
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(1000)]
+    copies = [base]
+    for c in range(24):
+        edited = list(base)
+        for at in range(rng.randrange(90), 1000, 100):
+            edited[at] = f"edit{c}x{at}"
+        copies.append(edited)
+    rows = [(k, " ".join(words), None, None, None, 0, "") for k, words in enumerate(copies)]
+    sets = [shingles(r[1]) for r in rows]
+    assert all(100 * len(a & b) >= 75 * len(a | b) for a, b in itertools.combinations(sets, 2))
+    got = by_id(similar_sets.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(2)))
+    assert {r["component_id"] for r in got.values()} == {0}
+
+
 def test_packing_places_every_token_once(docs, empty, texts):
     from tokenizers import Tokenizer
     path = tokenizer("byte_bpe_50k.json")
