@@ -7,6 +7,8 @@ the bytes of all strings that picked it.
 * A context that occurs twice repeats as a whole, which its hash tells.
 * Only where an anchor has several different contexts, one of each is sent to a shard. There a suffix array shows which of
   their strings repeat.
+* An anchor with more contexts than fit into a shard is crowded. Its strings are counted by hash instead, each apart from
+  the others, so no task holds all contexts of an anchor.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from pyspark.sql import functions as F
 from abode.llm.rolling import mix, range_hashes, running_sums
 from abode.llm.shingles import blocks
 from abode.llm.suffixes import repeated_starts
-from abode.llm.texts import text_of
+from abode.llm.texts import SLICE, text_of
 from abode.plans.workspace import Workspace
 
 GRAM = 64
 PLACE = np.uint64((1 << 28) - 1)
-#: Bytes of contexts sorted at once; an anchor's contexts stay together.
+#: Bytes of contexts sorted at once; an anchor with more of them is crowded.
 SHARD_BYTES = 1_000_000
 
 
@@ -123,6 +125,28 @@ def compare_contexts(contexts: DataFrame, length: int, partitions: int) -> DataF
             .sortWithinPartitions("anchor").mapInArrow(run, "anchor long, context long, first long, last long"))
 
 
+def every_string(contexts: DataFrame, length: int) -> DataFrame:
+    """The hash of every string of the contexts (``anchor``, ``context``, ``first``, ``bytes``), with its ``start``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, SLICE):
+                anchor, context, first, held = batch.slice(k, SLICE).columns
+                held = held.to_pylist()
+                sizes = np.array(list(map(len, held)))
+                n = sizes - length + 1
+                owner = np.repeat(np.arange(len(n)), n)
+                place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = (np.cumsum(sizes) - sizes)[owner] + place
+                string = range_hashes(running_sums(np.frombuffer(b"".join(held), np.uint8)), at, at + length)
+                yield pa.RecordBatch.from_arrays(
+                    [anchor.take(pa.array(owner)), context.take(pa.array(owner)), pa.array(first.to_numpy()[owner] + place),
+                     pa.array(string.view(np.int64))], names=["anchor", "context", "start", "string"])
+
+    return contexts.select("anchor", "context", "first", "bytes").mapInArrow(
+        run, "anchor long, context long, start long, string long")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
 
@@ -137,18 +161,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = space.write(find_anchors(docs, length), "anchors")
     contexts = space.write(found.groupBy("anchor", "context").agg(
-        F.count("*").alias("times"), F.min("doc_id").alias("doc_id")), "contexts")
-    several = contexts.groupBy("anchor").count().filter("count > 1").select("anchor")
-    sent = found.join(contexts.join(several, "anchor").select("anchor", "context", "doc_id"),
-                      ["anchor", "context", "doc_id"])
-    sent = sent.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "first", "last")).alias("places"))
-
+        F.count("*").alias("times"), F.min("doc_id").alias("doc_id"),
+        F.max(F.col("last") - F.col("first") + length).alias("size")), "contexts")
+    several = space.write(contexts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("size").alias("size")).filter(
+        "n > 1").select("anchor", (F.col("size") > SHARD_BYTES).alias("crowded")), "several")
     texts = docs.select("doc_id", F.encode(text_of(), "UTF-8").alias("data"))
     piece = F.explode("places").alias("p")
-    held = texts.join(sent, "doc_id").select("data", piece).select(
-        "p.anchor", "p.context", "p.first",
-        F.substring("data", (F.col("p.first") + 1).cast("int"), (F.col("p.last") - F.col("p.first") + length).cast("int")).alias("bytes"))
-    partial = space.write(compare_contexts(held, length, partitions), "ranges")
+
+    def held(chosen: DataFrame) -> DataFrame:
+        """One of each context of the chosen anchors, with its bytes."""
+        sent = found.join(contexts.join(chosen.select("anchor"), "anchor").select("anchor", "context", "doc_id"),
+                          ["anchor", "context", "doc_id"])
+        sent = sent.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "first", "last")).alias("places"))
+        return texts.join(sent, "doc_id").select("data", piece).select(
+            "p.anchor", "p.context", "p.first",
+            F.substring("data", (F.col("p.first") + 1).cast("int"), (F.col("p.last") - F.col("p.first") + length).cast("int")).alias("bytes"))
+
+    partial = space.write(compare_contexts(held(several.filter("not crowded")), length, partitions), "ranges")
+    crowded = several.filter("crowded")
+    if not crowded.isEmpty():
+        strings = every_string(space.write(held(crowded), "crowded"), length)
+        again = space.write(strings.groupBy("anchor", "string").count().filter("count > 1").drop("count"), "strings")
+        partial = partial.unionByName(strings.join(again, ["anchor", "string"]).select(
+            "anchor", "context", F.col("start").alias("first"), F.col("start").alias("last")))
 
     whole = found.join(contexts.filter("times > 1").select("anchor", "context"), ["anchor", "context"])
     parts = partial.join(contexts.filter("times = 1").select("anchor", "context", "doc_id"), ["anchor", "context"])

@@ -184,10 +184,9 @@ def test_suffix_array_equals_sorting():
         assert suffixes.suffix_array(data, size + 1).tolist() == sorted(range(size), key=lambda k: text[k:])
 
 
-def test_repeated_passages_equal_counting_every_string(docs, empty, texts):
+def check_removed(got: dict, texts: list[str | None]):
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(b[k:k + 400] for b in data for k in range(len(b) - 399))
-    got = by_id(repeated_passages.remove_repeats(docs))
     for k, b in enumerate(data):
         covered = set()
         for at in range(len(b) - 399):
@@ -196,9 +195,33 @@ def test_repeated_passages_equal_counting_every_string(docs, empty, texts):
         runs = sum(at - 1 not in covered for at in covered)
         assert (got[k]["n_removed"], got[k]["n_spans"]) == (len(covered), runs)
         assert bytes(got[k]["kept"]) == bytes(x for at, x in enumerate(b) if at not in covered)
+
+
+def test_repeated_passages_equal_counting_every_string(docs, empty, texts):
+    check_removed(by_id(repeated_passages.remove_repeats(docs)), texts)
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_no_shard_holds_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    """Made-up texts that share a passage, each with other words around it."""
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("aeinrst", k=6)) for _ in range(n))
+    passage = prose(70)
+    texts = [f"{prose(60)} {passage} {prose(60)}" for _ in range(30)]
+    compare, largest = repeated_passages.compare_contexts, []
+
+    def watched(contexts, *rest):
+        sizes = contexts.selectExpr("anchor", "length(bytes) as n").groupBy("anchor").sum("n").collect()
+        largest.append(max((r[1] for r in sizes), default=0))
+        return compare(contexts, *rest)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeated_passages, "compare_contexts", watched)
+    rows = [(k, t, None, None, None, 0, "") for k, t in enumerate(texts)]
+    check_removed(by_id(repeated_passages.remove_repeats(spark.createDataFrame(rows, SCHEMA))), texts)
+    assert max(largest) <= 5000
+
+
 def test_base_spans_equal_a_plain_search(texts):
     for text in [t or "" for t in texts] + ["a@b.c@d.e", "x@y", "..a@b-.c.d..", "1" * 5000 + ".1.1.1", "+1 (2) 3456-78 9"]:
         got = personal_data.base_spans(text)
