@@ -36,8 +36,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = 8192, heavy
     """Assign every document to a shard so that the shards' bytes are nearly equal, and their tokens and rows close.
 
     Gives ``doc_id``, ``size`` (UTF-8 bytes and one), ``text_crc32``, ``shard`` and ``slot`` (its place in the shard,
-    from 0 without gaps). Equal texts share a shard unless a group exceeds an eighth of a shard: it is then dealt in
-    parts of about that size. ``heavy``: a group is placed by itself if it has more than one part in ``heavy`` of a
+    from 0 without gaps). Equal texts share a shard unless a group exceeds a whole shard in some measure: it is then
+    dealt in parts of about an eighth of a shard. Several groups of over half a shard may leave the shards uneven. ``heavy``: a group is placed by itself if it has more than one part in ``heavy`` of a
     shard in any measure, so there are at most ``3 * shards * heavy`` of them. Tokens are counted as runs of letters,
     runs of digits and single signs. Null texts are empty, repeated rows are placed each, an empty table gives an
     empty result and other columns are ignored.
@@ -55,7 +55,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = 8192, heavy
     over = lambda parts: F.greatest(*(F.col(m) / F.lit(t / parts) for m, t in zip(MEASURES, most)))
     groups = sized.groupBy("h1", "h2").agg(*sums)
     large = spark.createDataFrame(
-        [(r["h1"], r["h2"], int(r["parts"]) + 1) for r in
+        [(r["h1"], r["h2"], int(r["parts"]) + 1 if r["parts"] > 8 else 1) for r in
          groups.filter(over(heavy) > 1).select("h1", "h2", over(8).alias("parts")).collect()],
         "h1 long, h2 long, parts int")
     item = F.when(F.col("parts").isNull(), F.struct(

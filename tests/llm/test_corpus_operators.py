@@ -252,6 +252,16 @@ def test_shards_are_balanced_and_keep_copies_together(spark, docs, empty, texts)
     assert sharding.shard_documents(docs).count() == len(texts) and sharding.shard_documents(empty).count() == 0
 
 
+def test_a_group_that_fits_into_a_shard_is_not_split(spark):
+    many = spark.range(8000).selectExpr("id as doc_id", "if(id < 500, 'the same', cast(10000000 + id as string)) as text")
+    rows = sharding.shard_documents(many).collect()
+    size = collections.Counter()
+    for r in rows:
+        size[r["shard"]] += r["size"]
+    assert len({r["shard"] for r in rows if r["doc_id"] < 500}) == 1
+    assert len(rows) == 8000 and max(size.values()) < 1.02 * min(size.values())
+
+
 def test_exact_copies(docs, empty, texts):
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
     got = by_id(exact_copies.mark_copies(docs))
