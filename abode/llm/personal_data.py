@@ -28,8 +28,12 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
+#: Keys in base64 or of several parts, with the white space or sign around them as borders; padding ends a part.
+JOINED_KEY = re.compile(
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/.=-]{20})[A-Za-z0-9_+/-]++(?:={0,2}\.++[A-Za-z0-9_+/-]++)*+"
+    r"(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
 CANDIDATES = {
-    "access_key": re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,200}(?![A-Za-z0-9_-])"),
+    "access_key": re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"),
     "masked_email": re.compile(
         r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.-]{0,40} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,40}"
         r"(?:(?: ?[\[(](?:dot|DOT)[\])] ?|\.)[A-Za-z0-9-]{1,40})+"),
@@ -137,17 +141,34 @@ class BoostedTrees:
         return out
 
 
+def candidates(kind: str, text: str) -> list[tuple[int, int]]:
+    """Every span that could be of ``kind``. A key may also be one part of a path, so both are proposed."""
+    spans = {m.span() for m in CANDIDATES[kind].finditer(text)}
+    if kind == "access_key":
+        spans |= {m.span() for m in JOINED_KEY.finditer(text) if m.end() - m.start() >= 20}
+    return sorted(spans)
+
+
 def examples(kind: str, rng: random.Random) -> tuple[str, int, int, int]:
     """A made-up training text with one span of ``kind`` or of something that looks like it: text, span, label."""
     number = lambda n: "".join(rng.choices(string.digits, k=n))
     word = lambda a, b: "".join(rng.choices(string.ascii_lowercase, k=rng.randint(a, b)))
     real = rng.random() < 0.5
     if kind == "access_key":
-        span = "".join(rng.choices(rng.choice(["0123456789abcdef", string.ascii_letters + string.digits]), k=rng.randint(24, 64)))
+        draw = lambda signs, a, b: "".join(rng.choices(signs, k=rng.randint(a, b)))
+        signs = string.ascii_letters + string.digits
+        span = rng.choice([
+            lambda: draw("0123456789abcdef", 24, 64), lambda: draw(signs, 24, 64), lambda: draw(signs + "-_", 64, 700),
+            lambda: draw(signs + "+/", 24, 100) + "=" * rng.randint(0, 2),
+            lambda: ".".join(draw(signs + "-_", 20, 350) for _ in range(3))])()
         lead = rng.choice(['token = "', "api_key: ", "secret=", "password: ", "bearer "])
         if not real:
             span = rng.choice([word(20, 40), "-".join(word(3, 9) for _ in range(5)), "_" * 30, number(24), "-" * 40, span])
             lead = rng.choice(["see ", "commit ", "sha256 ", "/static/", "the ", ""])
+            if rng.random() < 0.4:  # paths and addresses are no keys, whatever stands before them
+                span = rng.choice(["/", "//www.", ""]) + rng.choice("/.").join(word(3, 9) for _ in range(5)) + rng.choice(
+                    ["", ".html", f"/{number(4)}/{number(2)}/{word(3, 9)}-{word(3, 9)}"])
+                lead = rng.choice([lead, "https:", "token: ", "key = ", "password: "])
     elif kind == "masked_email":
         span = f"{word(3, 9)} (at) {word(3, 9)} (dot) com" if real else f"{word(3, 9)} (at) {word(1, 2)}.{number(1)}"
         lead = rng.choice(["mail ", "contact: ", "write to ", ""]) if real else rng.choice(["measured ", "sold "])
@@ -181,12 +202,13 @@ def span_model(kind: str, rows: int = 1200, precision: float = 0.98) -> tuple[Bo
 def added_spans(text: str, models: dict[str, tuple[BoostedTrees, float]]) -> list[tuple[str, int, int]]:
     """Proposed spans whose score reaches the threshold of their kind."""
     out = []
-    for kind, pattern in CANDIDATES.items():
-        spans = [m.span() for m in pattern.finditer(text)]
+    for kind in CANDIDATES:
+        spans = candidates(kind, text)
         if spans:
             trees, least = models[kind]
             scores = trees.score(np.array([features(kind, text, *s) for s in spans], float))
-            out += [(kind, *s) for s, score in zip(spans, scores) if score >= least]
+            good = [s for s, score in zip(spans, scores) if score >= least]
+            out += [(kind, *s) for s in good if not any(a <= s[0] and s[1] <= b and (a, b) != s for a, b in good)]
     return out
 
 

@@ -239,6 +239,20 @@ def test_personal_data_is_found_and_redacted(docs, empty, texts):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_long_and_joined_keys_are_found_whole():
+    """All keys are made up for the test."""
+    rng = random.Random(8)
+    draw = lambda signs, n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789" + signs, k=n))
+    models = {kind: personal_data.span_model(kind) for kind in personal_data.ADDED_KINDS}
+    keys = [draw("-_", 342), draw("", 12) + "/" + draw("", 15) + "+" + draw("", 11), draw("+/", 43) + "=",
+            f"{draw('', 36)}.{draw('-_', 400)}.{draw('-_', 342)}", draw("", 40)]
+    for key in keys:
+        text = f'set the secret token = "{key}" here'
+        assert personal_data.added_spans(text, models) == [("access_key", 24, 24 + len(key))]
+    for other in ("/usr/local/share/fonts/truetype/readme", "https://www.example.com/some/long/path/to/page.html"):
+        assert personal_data.added_spans(f"the key: {other} here", models) == []
+
+
 def test_shards_are_balanced_and_keep_copies_together(spark, docs, empty, texts):
     many = spark.range(4000).selectExpr("id as doc_id", "repeat(cast(id % 3000 as string), 1 + cast(id % 17 as int)) as text")
     rows = sharding.shard_documents(many).collect()
