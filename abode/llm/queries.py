@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abode.llm import (byte_bpe, exact_copies, language, packing, personal_data, quality, repeated_passages, sharding,
-                       similar_sets, token_counts)
+from abode.llm import (byte_bpe, context_trees, exact_copies, language, packing, personal_data, quality, repeated_passages,
+                       sharding, similar_sets, token_counts)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that repeat anywhere."""
     return repeated_passages.remove_repeats(table(spark, data_dir, "documents"), keep_text=False)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, by a model of six sevenths of them; ``held_out`` marks the others."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return context_trees.score_documents(docs, ~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "bits_per_byte")
