@@ -7,11 +7,14 @@ children's, so the prediction of a byte mixes the estimates of all depths by how
 
 Memory ends at a word's border, so a word always scores the same and the trees grow from distinct words and their counts:
 
-* Texts are tallied in blocks, each distinct word of a block once. Common words don't meet in one task.
-* Runs of eight bytes in the distinct words (seven of context and the next) are grouped by the two bytes nearest to the next.
-  Each group weights its part of the trees. The nodes of depth two, at most 255 for each pair of bytes, are weighted
-  together, and the groups use the shares of the upper depths to score every run.
-* Scores are summed over the runs of each word, then over the words of each text.
+* Texts are tallied in blocks. A block sends its distinct words to buckets, where the counts of all blocks are summed.
+* A bucket sends the runs of eight bytes in its words (seven of context and the next) to the shards that hold their trees. All
+  contexts that end in the same two bytes lie in one shard. The nodes of depth two, at most 255 for each pair of bytes,
+  are weighted together.
+* Scores go back the same way: from shards to the buckets' words, from there to the blocks, and to their texts.
+
+What is sent from one group to another is one row with packed numbers, so Spark moves few rows. A common word or run is
+sent once by each group.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abode.llm.rolling import mix, range_hashes, running_sums
 from abode.llm.shingles import blocks
 from abode.llm.texts import text_of
 from abode.plans.workspace import Workspace
@@ -33,26 +37,52 @@ from abode.plans.workspace import Workspace
 DEPTH, CUT = 7, 2
 #: A word of its own that closes every text; no other word holds this byte.
 END = b"\n"
-BLOCK_BYTES = 4_000_000
-NODES = "node long, zeros double, ones double, weight double"
+BLOCK_BYTES = 16_000_000
 
 
-def tally(texts: list[bytes], learn: np.ndarray) -> tuple[list[int], pa.Array, pa.Array, pa.Array, np.ndarray]:
-    """Tokens of each text, then for every distinct word: itself, the texts that hold it, how often, and how often to learn."""
+def numbers(packed: bytes, kind: str = "<i8") -> np.ndarray:
+    return np.frombuffer(packed, kind)
+
+
+def joined(packed: pd.Series, kind: str = "<i8") -> np.ndarray:
+    return numbers(b"".join(packed), kind)
+
+
+def stretches(group: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a sorted array and where it begins and ends."""
+    begin = np.flatnonzero(np.diff(group, prepend=-1))
+    yield from zip(group[begin].tolist(), begin, [*begin[1:], len(group)])
+
+
+def tally(texts: list[bytes], learn: np.ndarray, buckets: int) -> tuple[list[tuple], list[tuple]]:
+    """The distinct words of a block by bucket, each with how often to learn it, and the words of each text.
+
+    Words are numbered through all buckets. A text lists the steps from one of its words to the next, and their counts.
+    """
     code, sizes, codes = {}, [], []
     for text in texts:
         words = [*text.lower().split(), END]
         sizes.append(len(words))
         codes += [code.setdefault(w, len(code)) for w in words]
-    pair, times = np.unique(np.array(codes, np.int64) * len(texts) + np.repeat(np.arange(len(texts)), sizes), return_counts=True)
-    place = pair % len(texts)
-    first = np.searchsorted(pair // len(texts), np.arange(len(code) + 1))
-    lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int32()))
-    return sizes, pa.array(list(code), pa.binary()), lists(place), lists(times), np.add.reduceat(times * learn[place], first[:-1])
-
-
-def tally_blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """Blocks of documents: a row that lists the ``docs`` of the block, and a row for each distinct word in them."""
+    end = np.cumsum([len(w) for w in code])
+    start = np.concatenate([[0], end[:-1]])
+    bucket = (range_hashes(running_sums(np.frombuffer(b"".join(code), np.uint8)), start, end) % np.uint64(buckets)).astype(int)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    text, n = np.repeat(np.arange(len(texts)), sizes), len(order)
+    pair, times = np.unique(place[np.array(codes)] + text * n, return_counts=True)
+    text, word = pair // n, pair % n
+    learned = np.bincount(word, times * learn[text], n).astype("<i8")
+    words = list(code)
+    listed = [(group, b" ".join(words[k] for k in order[a:b]), learned[a:b].tobytes())
+              for group, a, b in stretches(bucket[order])]
+    return listed, [(np.diff(word[a:b], prepend=0).astype("<i4").tobytes(), times[a:b].astype("<i4").tobytes())
+                    for _, a, b in stretches(text)]
+
+
+def tally_blocks(docs: DataFrame, learn: Column, buckets: int) -> DataFrame:
+    """Blocks of documents: a row for each bucket with its ``words``, and a row for each document with its ``steps``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -60,40 +90,58 @@ def tally_blocks(docs: DataFrame, learn: Column) -> DataFrame:
             at = 0
             for block in blocks([t.encode() for t in batch.column(2).to_pylist()], BLOCK_BYTES):
                 ids, learned = (batch.column(k).slice(at, len(block)) for k in (0, 1))
-                sizes, word, places, times, counts = tally(block, np.array(learned.to_pylist(), np.int64))
-                rows = pa.StructArray.from_arrays([ids, learned, pa.array(sizes, pa.int64())], ["doc_id", "learn", "n_tokens"])
-                listed = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), listed, *(pa.nulls(1, c.type) for c in (word, places, times)), pa.array([0])], names=names)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(word), number)), pa.nulls(len(word), listed.type), word, places, times, pa.array(counts)],
-                    names=names)
+                words, texts = tally(block, np.array(learned.to_pylist(), np.int64), buckets)
+                columns = {"words": list(zip(*words)), "texts": list(zip(*texts))}
+                yield rows(number, len(words), {"bucket": columns["words"][0], "words": columns["words"][1],
+                                                "learned": columns["words"][2]})
+                yield rows(number, len(texts), {"doc_id": ids, "learn": learned, "steps": columns["texts"][0],
+                                                "times": columns["texts"][1]})
                 number, at = number + 1, at + len(block)
 
-    names = ["block", "docs", "word", "places", "times", "learned"]
+    def rows(block: int, n: int, columns: dict) -> pa.RecordBatch:
+        given = {"block": np.full(n, block), **columns}
+        return pa.RecordBatch.from_arrays([pa.array(given[f.name], f.type) if f.name in given else pa.nulls(n, f.type)
+                                           for f in schema], schema=schema)
+
+    schema = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("words", pa.binary()), ("learned", pa.binary()),
+                        ("doc_id", pa.int64()), ("learn", pa.bool_()), ("steps", pa.binary()), ("times", pa.binary())])
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), text_of().alias("text")).mapInArrow(
-        run, "block long, docs array<struct<doc_id: long, learn: boolean, n_tokens: long>>, word binary, places array<int>, "
-             "times array<int>, learned long")
+        run, "block long, bucket long, words binary, learned binary, doc_id long, learn boolean, steps binary, times binary")
 
 
-def byte_runs(words: DataFrame) -> DataFrame:
-    """For every byte of each word and the space that closes it: the byte, after the bytes before it, as one number."""
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The distinct words of a bucket and how often each was learned in all blocks."""
+    total: dict[bytes, int] = {}
+    for words, learned in zip(rows["words"], rows["learned"]):
+        for word, n in zip(words.split(b" "), numbers(learned).tolist()):
+            total[word] = total.get(word, 0) + n
+    learned = np.array(list(total.values()), "<i8")
+    return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "words": b" ".join(total), "learned": learned.tobytes(),
+                         "tokens": learned.sum(), "kinds": np.count_nonzero(learned)})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column(1).to_pylist()
-            before = bytes(DEPTH - 1) + b" "
-            data = np.frombuffer(b"".join(before + w + b" " * (w != END) for w in words), np.uint8)
-            sizes = np.array([len(w) + (w != END) for w in words])
-            owner = np.repeat(np.arange(len(words)), sizes)
-            at = np.arange(len(owner)) + DEPTH * (owner + 1)
-            found = np.zeros(len(owner), np.uint64)
-            for k in range(DEPTH, -1, -1):
-                found = found << np.uint64(8) | data[at - k]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(found.view(np.int64)),
-                                              batch.column(2).take(pa.array(owner))], names=["id", "run", "learned"])
 
-    return words.select("id", "word", "learned").mapInArrow(run, "id long, run long, learned long")
+class Runs:
+    """For every byte of some words and the space that closes each: the byte, after the bytes before it, as one number.
+
+    Distinct runs are sorted by shard.
+    """
+
+    def __init__(self, words: list[bytes], shards: int):
+        before = bytes(DEPTH - 1) + b" "
+        data = np.frombuffer(b"".join(before + w + b" " * (w != END) for w in words), np.uint8)
+        sizes = np.array([len(w) + (w != END) for w in words])
+        self.first, self.owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(words)), sizes)
+        at = np.arange(len(self.owner)) + DEPTH * (self.owner + 1)
+        found = np.zeros(len(at), np.uint64)
+        for k in range(DEPTH, -1, -1):
+            found = found << np.uint64(8) | data[at - k]
+        distinct, place = np.unique(found, return_inverse=True)
+        nearest = distinct >> np.uint64(8) & np.uint64(256**CUT - 1)
+        shard = (mix(nearest + np.uint64(1)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        moved = np.empty(len(order), np.int64)
+        moved[order] = np.arange(len(order))
+        self.distinct, self.shard, self.place = distinct[order], shard[order], moved[place]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -132,9 +180,9 @@ class Trees:
                 share = np.exp(own - np.log(2) - weight)
             self.levels.append((above, node, zeros, ones, weight, share))
 
-    def top(self) -> pd.DataFrame:
+    def top(self) -> dict[str, np.ndarray]:
         _, node, zeros, ones, weight, _ = self.levels[-1]
-        return pd.DataFrame({"node": node.view(np.int64), "zeros": zeros, "ones": ones, "weight": weight})
+        return {"node": node.view(np.int64), "zeros": zeros, "ones": ones, "weight": weight}
 
     def mix(self, given: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the depths down to the deepest nodes add to the probability of a one, and the share left for those below.
@@ -157,33 +205,52 @@ def decisions(run: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return node.ravel(), np.where(bit, 0, times).ravel(), np.where(bit, times, 0).ravel(), bit
 
 
-def score_runs(runs: DataFrame) -> DataFrame:
-    """The log10 probability of the last byte of every distinct ``run``, learned from how often each was seen."""
-    pair = F.shiftright("run", 8).bitwiseAND(256**CUT - 1).alias("pair")
+def score_words(words: DataFrame, shards: int) -> DataFrame:
+    """``words`` (``bucket``, ``words``, ``learned``) with the log10 probability of each word as ``score``."""
+
+    def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for bucket, held, learned in zip(part["bucket"], part["words"], part["learned"]):
+                runs = Runs(held.split(b" "), shards)
+                times = np.bincount(runs.place, numbers(learned)[runs.owner]).astype("<i8")
+                yield pd.DataFrame([(bucket, shard, runs.distinct[a:b].tobytes(), times[a:b].tobytes())
+                                    for shard, a, b in stretches(runs.shard)], columns=["bucket", "shard", "runs", "times"])
 
-    def trees(rows: pd.DataFrame) -> tuple[Trees, np.ndarray]:
-        *counts, bit = decisions(rows["run"].to_numpy(np.int64).view(np.uint64), rows["learned"].to_numpy(float))
-        return Trees(*counts, None, DEPTH, CUT), bit
+    def trees(rows: pd.DataFrame) -> tuple[Trees, np.ndarray, np.ndarray]:
+        run, place = np.unique(joined(rows["runs"], "<u8"), return_inverse=True)
+        *counts, bit = decisions(run, np.bincount(place, joined(rows["times"])))
+        return Trees(*counts, None, DEPTH, CUT), bit, place
 
     def weigh(rows: pd.DataFrame) -> pd.DataFrame:
-        return trees(rows)[0].top()
+        return pd.DataFrame({"shard": rows["shard"].iloc[0], **trees(rows)[0].top()})
 
     def upper(rows: pd.DataFrame) -> pd.DataFrame:
         node = rows["node"].to_numpy(np.int64).view(np.uint64)
         above = Trees(node, *(rows[c].to_numpy() for c in ("zeros", "ones", "weight")), CUT, 0)
         n = len(above.levels[-1][1])
         given, rest = above.mix(np.zeros(n), np.ones(n))
-        return pd.DataFrame({"node": rows["node"], "given": given, "rest": rest})
+        return pd.DataFrame({"shard": rows["shard"], "node": node.view(np.int64), "given": given, "rest": rest})
 
     def score(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
-        part, bit = trees(rows)
+        part, bit, place = trees(rows)
         above = above.sort_values("node")  # as the top nodes are
         one = part.mix(above["given"].to_numpy(), above["rest"].to_numpy())[0].reshape(bit.shape)
-        return pd.DataFrame({"run": rows["run"], "score": np.log10(np.where(bit, one, 1 - one)).sum(0)})
+        found = np.log10(np.where(bit, one, 1 - one)).sum(0)[place]
+        end = np.cumsum([len(r) // 8 for r in rows["runs"]])
+        return pd.DataFrame({"bucket": rows["bucket"], "shard": rows["shard"],
+                             "scores": [f.tobytes() for f in np.split(found, end[:-1])]})
+
+    def collect(held: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        runs = Runs(held["words"].iloc[0].split(b" "), shards)
+        found = joined(sent.sort_values("shard")["scores"], "<f8")[runs.place]
+        return held.assign(score=np.add.reduceat(found, runs.first).tobytes())
 
-    top = runs.groupBy(pair).applyInPandas(weigh, NODES).groupBy().applyInPandas(upper, "node long, given double, rest double")
-    return runs.groupBy(pair).cogroup(top.groupBy(F.shiftright("node", 8).alias("pair"))).applyInPandas(
-        score, "run long, score double")
+    sent = words.mapInPandas(send, "bucket long, shard long, runs binary, times binary")
+    top = sent.groupBy("shard").applyInPandas(weigh, "shard long, node long, zeros double, ones double, weight double")
+    top = top.groupBy().applyInPandas(upper, "shard long, node long, given double, rest double")
+    scored = sent.groupBy("shard").cogroup(top.groupBy("shard")).applyInPandas(score, "bucket long, shard long, scores binary")
+    return words.groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInPandas(
+        collect, "bucket long, words binary, learned binary, score binary")
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -198,49 +265,41 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     result, and without anything to learn all bytes are equally likely. Other columns are ignored.
     """
     space = Workspace(docs.sparkSession, name="context-trees")
-    tallied = space.write(tally_blocks(docs, learn), "tallied")
-    words = tallied.filter("word is not null").groupBy("word").agg(F.sum("learned").alias("learned"))
-    words = space.write(words.withColumn("id", F.monotonically_increasing_id()), "words")
-    seen = words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("tokens"), F.count_if(F.col("learned") > 0).alias("words")).first()
-    runs = byte_runs(words)
-    distinct = space.write(runs.groupBy("run").agg(F.sum("learned").alias("learned")), "runs")
-    scored = runs.join(space.write(score_runs(distinct), "scored-runs"), "run").groupBy("id").agg(F.sum("score").alias("score"))
-    base = F.log10((F.col("learned") + 1) / F.lit(float(seen["tokens"] + seen["words"] + 1)))
-    scored = space.write(words.join(scored, "id").select(
-        "word", (F.col("learned") > 0).cast("double").alias("known"), base.alias("base"), "score",
-        (F.octet_length("word") + (F.col("word") != F.lit(END)).cast("int")).cast("double").alias("size")), "scored-words")
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, sums = None, None
-
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([*rows.flatten(), *map(pa.array, sums)], names=names)
-
-        for batch in batches:
-            _, listed, places, times, *values = batch.columns
-            heads = np.flatnonzero(listed.is_valid().to_numpy(zero_copy_only=False))
-            for a, b in zip([0, *heads], [*heads, len(listed)]):
-                if b == a:
-                    continue
-                if listed[a].is_valid:  # the first row of the next block
-                    if rows is not None:
-                        yield block()
-                    rows = listed.slice(a, 1).flatten()
-                    sums = np.zeros((len(values), len(rows)))
-                    a += 1
-                held = places.slice(a, b - a)
-                size, place = held.value_lengths().to_numpy(), held.flatten().to_numpy()
-                often = times.slice(a, b - a).flatten().to_numpy()
-                for k, value in enumerate(values):
-                    sums[k] += np.bincount(place, often * np.repeat(value.slice(a, b - a).to_numpy(), size), len(rows))
-        if rows is not None:
-            yield block()
-
-    names = ["doc_id", "learned", "n_tokens", "known", "base_score", "score", "size"]
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = tallied.join(scored, "word", "left").repartition(partitions, "block").sortWithinPartitions("block", "word")
-    return together.select("block", "docs", "places", "times", "known", "base", "score", "size").mapInArrow(
-        total, "doc_id long, learned boolean, n_tokens long, known double, base_score double, score double, size double").select(
-        "doc_id", "learned", "n_tokens", F.col("known").cast("long").alias("n_known"),
-        F.lit(seen["tokens"]).cast("long").alias("train_tokens"), "base_score", "score",
-        (-F.col("score") * float(np.log2(10)) / F.col("size")).alias("bits_per_byte"))
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tallied = space.write(tally_blocks(docs, learn, groups), "tallied")
+    listed = tallied.filter("bucket is not null").select("block", "bucket", "words", "learned")
+    words = space.write(listed.groupBy("bucket").applyInPandas(
+        add_up, "bucket long, words binary, learned binary, tokens long, kinds long"), "words")
+    seen = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
+    tokens, kinds = seen["tokens"], seen["kinds"]
+    scored = space.write(score_words(words.select("bucket", "words", "learned"), groups), "scored")
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        held = known["words"].iloc[0].split(b" ")
+        place = {word: k for k, word in enumerate(held)}
+        learned, score = numbers(known["learned"].iloc[0]), numbers(known["score"].iloc[0], "<f8")
+        size = np.array([len(w) + (w != END) for w in held], "<i8")
+        at = [np.array([place[w] for w in words.split(b" ")]) for words in asked["words"]]
+        return pd.DataFrame({"block": asked["block"], "bucket": asked["bucket"], "learned": [learned[k].tobytes() for k in at],
+                             "score": [score[k].tobytes() for k in at], "size": [size[k].tobytes() for k in at]})
+
+    def total(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("bucket")
+        learned = joined(answers["learned"])
+        values = np.stack([np.ones(len(learned)), learned > 0, np.log10((learned + 1) / (tokens + kinds + 1)),
+                           joined(answers["score"], "<f8"), joined(answers["size"])])
+        sums = np.array([values[:, np.cumsum(numbers(steps, "<i4"))] @ numbers(times, "<i4")
+                         for steps, times in zip(texts["steps"], texts["times"])])
+        return pd.DataFrame({"doc_id": texts["doc_id"], "learned": texts["learn"],
+                             **{name: sums[:, k] for k, name in enumerate(("tokens", "known", "base", "score", "size"))}})
+
+    answers = listed.groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInPandas(
+        answer, "block long, bucket long, learned binary, score binary, size binary")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
+    texts = tallied.filter("bucket is null").select("block", F.col("doc_id").cast("string"), "learn", "steps", "times")
+    found = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        total, "doc_id string, learned boolean, tokens double, known double, base double, score double, size double")
+    return found.select(
+        F.col("doc_id").cast("long"), "learned", F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score", (-F.col("score") * float(np.log2(10)) / F.col("size")).alias("bits_per_byte"))
