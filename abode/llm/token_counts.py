@@ -21,12 +21,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abode.llm.pretokens import Memo, splitter
+from abode.llm.pretokens import SPACE, Memo, splitter
 from abode.llm.texts import map_texts
 
 WORD_PIECES = r"'(?:s|t|re|ve|m|ll|d)|[{L}]+|[{N}]|[^{S}{L}{N}]+"
 END = "</w>"
 CHUNK_CHARS = 65_536
+#: The characters between words; str.isspace knows a few more.
+SPACES = [c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c)]
 
 
 def byte_symbols() -> list[str]:
@@ -128,12 +130,11 @@ class TokenCounter:
     def chunk(self, text: str) -> tuple[str, int | None, str]:
         """The map of a chunk: the text that joins the word before it, its own tokens, and the word it leaves open.
         Without white space it has no count and only joins."""
-        parts = text.split(None, 1)
-        if not text[:1].isspace() and len(parts) < 2 and not text[-1:].isspace():
+        first = min((at for c in SPACES if (at := text.find(c)) >= 0), default=None)
+        if first is None:
             return text, None, ""
-        head = "" if text[:1].isspace() else parts[0]
-        tail = "" if text[-1:].isspace() else text.rsplit(None, 1)[-1]
-        return head, self.words(text[len(head):len(text) - len(tail)]), tail
+        last = max(map(text.rfind, SPACES)) + 1
+        return text[:first], self.words(text[first:last]), text[last:]
 
     def then(self, a: tuple, b: tuple) -> tuple:
         """The map of two neighbouring chunks."""

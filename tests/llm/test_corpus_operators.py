@@ -85,6 +85,19 @@ def test_chunks_compose_to_the_whole_count(texts, monkeypatch):
     assert [count(t or "") for t in texts] == whole
 
 
+def test_long_texts_are_cut_where_the_tokenizer_cuts(spark):
+    # Made-up texts of over 65,536 characters; U+001C to U+001F are white space to Python, but signs to the tokenizer.
+    from tokenizers import Tokenizer
+    rng = random.Random(8)
+    signs = ["a", "to", "!", "?!", "\x1c", "\x1f", " ", "\n", "\x85", "\u3000", "é", "e\u0301", "7"]
+    texts = ["".join(rng.choices(signs, k=60_000)) for _ in range(12)] + ["\x1c!" * 70_000, "ab\x1c" * 50_000 + " \x1c"]
+    path = tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    got = by_id(token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path))
+    assert [got[k]["n_tokens"] for k in range(len(texts))] == [
+        len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs, empty, texts):
     import tiktoken
     path = tokenizer("byte_bpe_50k.tiktoken")
