@@ -41,7 +41,10 @@ def chosen_rows(extract: DataFrame, chosen: DataFrame, spec: DatasetSpec) -> Dat
 
 def combine_extract(extract: DataFrame, chosen: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Residential rows of the chosen files, values unchanged, variant columns dropped."""
-    rows = chosen_rows(extract, chosen, spec)
+    return residential_rows(chosen_rows(extract, chosen, spec), spec)
+
+
+def residential_rows(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     return rows.where(is_residential()).drop(*spec.combine_drop)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from abode.config import EXTREME_IQR_MULTIPLIER, IQR_MULTIPLIER, MARKET_ANALYSIS_FIELDS, PROFILE_FIELDS
 from abode.functions.stats import percent
 from abode.functions.local import rows_frame
-from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys, percentile_fits
+from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys
 from abode.operators.topk import top_n
 
 SUMMARY_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -40,34 +40,26 @@ def high_missing_report(profile: DataFrame, threshold: float = 90.0) -> DataFram
     return profile.where(F.col("missing_pct") > threshold)
 
 
-def _percentiles(c, qs) -> F.Column:
-    return F.percentile(c, F.array(*[F.lit(float(q)) for q in qs]))
+def _plain_stats(fields) -> list[F.Column]:
+    """The row count and each field's non-null count, range and mean."""
+    return [F.count("*").alias("__rows"), *(
+        stat(f).alias(f"{name}{i}") for i, f in enumerate(fields)
+        for name, stat in (("n", F.count), ("lo", F.min), ("hi", F.max), ("mean", F.avg)))]
 
 
-def field_stats(df: DataFrame, fields=PROFILE_FIELDS) -> dict:
-    """Count, missing, min, max, mean and summary quantiles of each present field."""
+def field_ranges(df: DataFrame, fields=PROFILE_FIELDS) -> dict:
+    """Count, missing, min, max and mean of each present field."""
     present = [f for f in fields if f in df.columns]
-    exprs = [F.count("*").alias("__rows")]
-    for i, f in enumerate(present):
-        c = F.col(f)
-        exprs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                  F.avg(c).alias(f"mean{i}")]
-    fits = percentile_fits(df)
-    if fits:
-        exprs += [_percentiles(F.col(f), SUMMARY_QUANTILES).alias(f"q{i}") for i, f in enumerate(present)]
-    row = df.agg(*exprs).collect()[0]
-    found = {}
-    if fits:
-        found = {f: dict(zip(SUMMARY_QUANTILES, row[f"q{i}"])) for i, f in enumerate(present) if row[f"q{i}"]}
-    elif present:
-        for r in group_quantiles(_values_long(df, present), ["field"], "v", SUMMARY_QUANTILES).collect():
-            found.setdefault(r["field"], {})[r["q"]] = r["quantile"]
-    out = {}
-    for i, f in enumerate(present):
-        out[f] = {
-            "n": row[f"n{i}"], "missing": row["__rows"] - row[f"n{i}"], "min": row[f"lo{i}"],
-            "max": row[f"hi{i}"], "mean": row[f"mean{i}"], "q": found.get(f, {}),
-        }
+    row = df.agg(*_plain_stats(present)).collect()[0]
+    return {f: {"n": row[f"n{i}"], "missing": row["__rows"] - row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"],
+                "mean": row[f"mean{i}"], "q": {}} for i, f in enumerate(present)}
+
+
+def field_stats(df: DataFrame, fields=PROFILE_FIELDS) -> dict:
+    """The ranges of each present field and its summary quantiles."""
+    out = field_ranges(df, fields)
+    for r in group_quantiles(_values_long(df, out), ["field"], "v", SUMMARY_QUANTILES).collect():
+        out[r["field"]]["q"][r["q"]] = r["quantile"]
     return out
 
 
@@ -78,30 +70,16 @@ SUMMARY_COLUMNS = (("median", 0.5), ("p01", 0.01), ("p05", 0.05), ("p25", 0.25),
 def numeric_summary(df: DataFrame, dataset: str, fields=PROFILE_FIELDS) -> DataFrame:
     """Counts, range, mean, median and percentiles of each field with a value."""
     present = [f for f in fields if f in df.columns]
-    exprs = [F.count("*").alias("__rows")]
-    for i, f in enumerate(present):
-        c = F.col(f)
-        exprs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                  F.avg(c).alias(f"mean{i}")]
-    fits = percentile_fits(df)
-    if fits:
-        exprs += [_percentiles(F.col(f), [q for _, q in SUMMARY_COLUMNS]).alias(f"q{i}") for i, f in enumerate(present)]
-    stats = df.agg(*exprs)
     entries = [F.struct(F.lit(f).alias("field"), F.col(f"n{i}").cast("bigint").alias("non_null_count"),
                         (F.col("__rows") - F.col(f"n{i}")).cast("bigint").alias("missing_count"),
                         F.col(f"lo{i}").cast("double").alias("min"), F.col(f"hi{i}").cast("double").alias("max"),
-                        F.col(f"mean{i}").alias("mean"),
-                        *([F.col(f"q{i}")[j].alias(name) for j, (name, _) in enumerate(SUMMARY_COLUMNS)] if fits else []))
+                        F.col(f"mean{i}").alias("mean"))
                for i, f in enumerate(present)]
-    per_field = stats.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
-    if fits:
-        return per_field.where(F.col("non_null_count") > 0)
+    per_field = df.agg(*_plain_stats(present)).select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
     found = group_quantiles(_values_long(df, present), ["field"], "v", [q for _, q in SUMMARY_COLUMNS])
     wide = found.groupBy("field").agg(*[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
                                         for name, q in SUMMARY_COLUMNS])
-    return (join_by_keys(per_field, wide, ["field"]).where(F.col("non_null_count") > 0)
-            .select("dataset", "field", "non_null_count", "missing_count", "min", "max", "mean",
-                    *[name for name, _ in SUMMARY_COLUMNS]))
+    return join_by_keys(per_field, wide, ["field"]).where(F.col("non_null_count") > 0)
 
 
 def _values_long(df: DataFrame, fields) -> DataFrame:
@@ -110,44 +88,26 @@ def _values_long(df: DataFrame, fields) -> DataFrame:
     return df.select(F.inline(F.array(*entries))).where(F.col("v").isNotNull())
 
 
-def _lookup(rows, schema: str, df: DataFrame) -> DataFrame:
-    return F.broadcast(rows_frame(df.sparkSession, rows, schema))
-
-
 def extreme_outlier_report(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dict | None = None,
                            multiplier: float = EXTREME_IQR_MULTIPLIER) -> DataFrame:
     """Values beyond ``multiplier`` IQRs of the quartiles, per field with a value."""
     stats = stats if stats is not None else field_stats(df, fields)
-    fences = []
-    for f, s in stats.items():
+    entries, counts = [], []
+    for i, (f, s) in enumerate(stats.items()):
         if s["n"] == 0:
             continue
-        q1, q3 = s["q"][0.25], s["q"][0.75]
-        iqr = q3 - q1
-        fences.append((f, int(s["n"]), float(q1), float(q3), float(iqr), q1 - multiplier * iqr,
-                       q3 + multiplier * iqr, float(s["min"]), float(s["max"])))
-    if not fences:
+        q1, q3 = float(s["q"][0.25]), float(s["q"][0.75])
+        lower, upper = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+        counts += [F.count_if(F.col(f) < lower).alias(f"low{i}"), F.count_if(F.col(f) > upper).alias(f"high{i}")]
+        n, outside = F.lit(int(s["n"])).cast("bigint"), F.col(f"low{i}") + F.col(f"high{i}")
+        values = {"non_null_count": n, "q1": F.lit(q1), "q3": F.lit(q3), "iqr": F.lit(q3 - q1), "extreme_lower_bound": F.lit(lower),
+                  "extreme_upper_bound": F.lit(upper), "low_extreme_outlier_count": F.col(f"low{i}"),
+                  "high_extreme_outlier_count": F.col(f"high{i}"), "total_extreme_outlier_count": outside,
+                  "extreme_outlier_pct": percent(outside, n), "min_value": F.lit(float(s["min"])), "max_value": F.lit(float(s["max"]))}
+        entries.append(F.struct(F.lit(f).alias("field"), *(v.alias(name) for name, v in values.items())))
+    if not entries:
         return _empty_extreme(df, dataset)
-    bounds = _lookup(fences, "field string, non_null_count bigint, q1 double, q3 double, iqr double, "
-                             "extreme_lower_bound double, extreme_upper_bound double, "
-                             "min_value double, max_value double", df)
-    counts = (_values_long(df, [f[0] for f in fences]).join(bounds, "field")
-              .groupBy("field")
-              .agg(F.count_if(F.col("v") < F.col("extreme_lower_bound")).alias("low_extreme_outlier_count"),
-                   F.count_if(F.col("v") > F.col("extreme_upper_bound")).alias("high_extreme_outlier_count")))
-    return (bounds.join(counts, "field", "left")
-            .select(F.lit(dataset).alias("dataset"), "field", "non_null_count", "q1", "q3", "iqr",
-                    "extreme_lower_bound", "extreme_upper_bound",
-                    F.coalesce("low_extreme_outlier_count", F.lit(0)).cast("bigint").alias("low_extreme_outlier_count"),
-                    F.coalesce("high_extreme_outlier_count", F.lit(0)).cast("bigint").alias("high_extreme_outlier_count"))
-            .withColumn("total_extreme_outlier_count",
-                        F.col("low_extreme_outlier_count") + F.col("high_extreme_outlier_count"))
-            .join(bounds.select("field", "min_value", "max_value"), "field")
-            .select("dataset", "field", "non_null_count", "q1", "q3", "iqr", "extreme_lower_bound",
-                    "extreme_upper_bound", "low_extreme_outlier_count", "high_extreme_outlier_count",
-                    "total_extreme_outlier_count",
-                    percent(F.col("total_extreme_outlier_count"), F.col("non_null_count")).alias("extreme_outlier_pct"),
-                    "min_value", "max_value"))
+    return df.agg(*counts).select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
 
 
 def _empty_extreme(df, dataset):
@@ -165,25 +125,24 @@ def _empty_extreme(df, dataset):
 def histogram_bins(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dict | None = None,
                    bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bin counts from min to max (a constant field spans value +/- 0.5), empty bins included."""
-    stats = stats if stats is not None else field_stats(df, fields)
-    edges = []
+    stats = stats if stats is not None else field_ranges(df, fields)
+    edges, values = [], []
     for f, s in stats.items():
         if s["n"] == 0:
             continue
         lo, hi = float(s["min"]), float(s["max"])
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
-        edges.append((f, lo, hi, (hi - lo) / bins))
-    spark = df.sparkSession
+        width = (hi - lo) / bins
+        edges.append((f, lo, width))
+        at = F.least(F.floor((F.col(f) - lo) / width) + 1, F.lit(bins)).cast("int")
+        values.append(F.struct(F.lit(f).alias("field"), F.when(F.col(f).isNotNull(), at).alias("bin")))
     if not edges:
-        return rows_frame(spark, [], "dataset string, field string, bin int, bin_start double, "
-                                         "bin_end double, count bigint")
-    spec = _lookup(edges, "field string, lo double, hi double, w double", df)
-    binned = (_values_long(df, [e[0] for e in edges]).join(spec, "field")
-              .select("field", F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
-                      .cast("int").alias("bin"))
-              .groupBy("field", "bin").agg(F.count("*").alias("count")))
-    spine = spec.select("field", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+        return rows_frame(df.sparkSession, [], "dataset string, field string, bin int, bin_start double, "
+                                               "bin_end double, count bigint")
+    binned = df.select(F.inline(F.array(*values))).where("bin is not null").groupBy("field", "bin").agg(F.count("*").alias("count"))
+    spine = rows_frame(df.sparkSession, edges, "field string, lo double, w double").select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (spine.join(binned, ["field", "bin"], "left")
             .select(F.lit(dataset).alias("dataset"), "field", F.col("bin").cast("int"),
                     (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_start"),
@@ -195,42 +154,28 @@ def boxplot_stats(df: DataFrame, dataset: str, fields=PROFILE_FIELDS, stats: dic
                   multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Quartiles, whiskers at the furthest values within the fences, and flier counts."""
     stats = stats if stats is not None else field_stats(df, fields)
-    rows = []
-    for f, s in stats.items():
+    entries, found = [], []
+    for i, (f, s) in enumerate(stats.items()):
         if s["n"] == 0:
             continue
-        q1, med, q3 = s["q"][0.25], s["q"][0.5], s["q"][0.75]
-        iqr = q3 - q1
-        rows.append((f, float(q1), float(med), float(q3), float(iqr), q1 - multiplier * iqr, q3 + multiplier * iqr))
-    spark = df.sparkSession
-    if not rows:
-        return rows_frame(spark, [], "dataset string, field string, q1 double, median double, q3 double, "
-                                         "iqr double, whisker_low double, whisker_high double, "
-                                         "flier_low_count bigint, flier_high_count bigint")
-    spec = _lookup(rows, "field string, q1 double, median double, q3 double, iqr double, lo double, hi double", df)
-    v = F.col("v")
-    agg = (_values_long(df, [r[0] for r in rows]).join(spec.select("field", "lo", "hi"), "field")
-           .groupBy("field")
-           .agg(F.min(F.when(v >= F.col("lo"), v)).alias("whisker_low"),
-                F.max(F.when(v <= F.col("hi"), v)).alias("whisker_high"),
-                F.count_if(v < F.col("lo")).alias("flier_low_count"),
-                F.count_if(v > F.col("hi")).alias("flier_high_count")))
-    return (spec.join(agg, "field", "left")
-            .select(F.lit(dataset).alias("dataset"), "field", "q1", "median", "q3", "iqr", "whisker_low",
-                    "whisker_high", F.coalesce("flier_low_count", F.lit(0)).cast("bigint").alias("flier_low_count"),
-                    F.coalesce("flier_high_count", F.lit(0)).cast("bigint").alias("flier_high_count")))
+        q1, middle, q3 = (float(s["q"][q]) for q in (0.25, 0.5, 0.75))
+        lower, upper, v = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1), F.col(f).cast("double")
+        parts = {"whisker_low": F.min(F.when(v >= lower, v)), "whisker_high": F.max(F.when(v <= upper, v)),
+                 "flier_low_count": F.count_if(v < lower), "flier_high_count": F.count_if(v > upper)}
+        found += [expr.alias(f"{name}{i}") for name, expr in parts.items()]
+        entries.append(F.struct(F.lit(f).alias("field"), F.lit(q1).alias("q1"), F.lit(middle).alias("median"), F.lit(q3).alias("q3"),
+                                F.lit(q3 - q1).alias("iqr"), *(F.col(f"{name}{i}").alias(name) for name in parts)))
+    if not entries:
+        return rows_frame(df.sparkSession, [], "dataset string, field string, q1 double, median double, q3 double, "
+                                               "iqr double, whisker_low double, whisker_high double, "
+                                               "flier_low_count bigint, flier_high_count bigint")
+    return df.agg(*found).select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
 
 
 def dom_distribution(sold: DataFrame) -> DataFrame:
     """One row: count and distribution of non-null DaysOnMarket."""
     d = F.col("DaysOnMarket")
     qs = (("p25", 0.25), ("median", 0.5), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99))
-    if percentile_fits(sold):
-        q = _percentiles(d, [v for _, v in qs])
-        return sold.agg(F.count(d).alias("valid_days_on_market_rows"), F.min(d).cast("double").alias("min"),
-                        q.alias("q"), F.avg(d).alias("mean"), F.max(d).cast("double").alias("max")).select(
-            "valid_days_on_market_rows", "min", *[F.col("q")[j].alias(n) for j, (n, _) in enumerate(qs[:2])],
-            "mean", *[F.col("q")[j + 2].alias(n) for j, (n, _) in enumerate(qs[2:])], "max")
     plain = sold.agg(F.count(d).alias("valid_days_on_market_rows"), F.min(d).cast("double").alias("min"),
                      F.avg(d).alias("mean"), F.max(d).cast("double").alias("max")).withColumn("field", F.lit("DaysOnMarket"))
     found = group_quantiles(_values_long(sold, ["DaysOnMarket"]), ["field"], "v", [q for _, q in qs])

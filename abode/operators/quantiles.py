@@ -1,28 +1,15 @@
-"""Exact quantiles per group, computed so that no task holds a whole group.
-
-Spark's ``percentile`` merges every distinct value of a group into one
-aggregation buffer in one task. A group holding a third of a very large table
-(one county, one month, or the whole table for table-wide quartiles) would then
-have to fit one executor. Here each quantile is found by rank instead:
-
-1. One aggregate gives each group's count and value range. When no group has
-   more than ``exact_rows`` values, Spark's ``percentile`` is used as it is: its
-   buffer is then bounded by ``exact_rows`` distinct values per group.
-2. While the interval that holds a wanted rank has more than ``exact_rows``
-   values, its values are cut into ``fanout`` equal-width buckets. Bucket counts
-   merge map-side, so only (group, bucket) counts cross the shuffle, and a
-   window over at most ``fanout`` buckets per interval finds the bucket holding
-   the rank. The interval shrinks to that bucket's smallest and largest value.
-3. The values of the final intervals (at most ``exact_rows`` each) are counted
-   per distinct value and ranked with a window.
-
-Step 2 only runs for intervals above ``exact_rows`` values. Its small state is
-checkpointed after every step, and so is the small result, so the operator
-needs the session's checkpoint folder (``spark.checkpoint.dir``).
-
-The result equals Spark's ``percentile``: linear interpolation between the
-values at ranks floor((n - 1) q) and ceil((n - 1) q) of the group's non-null
-values, with -inf < finite values < +inf < NaN.
+"""Exact quantiles per group, by one method at every size, so that no task holds a whole group.
+
+Spark's ``percentile`` merges every distinct value of a group into one buffer in one task. A group may hold a third of a
+very large table (one county, one month, a whole column), so each quantile is found by rank instead:
+
+1. Rows are counted per group and distinct value. Counts merge before the shuffle.
+2. Values fall into buckets that follow their order, each about 0.4 percent wide. Bucket totals tell which bucket holds
+   a wanted rank. A group has at most some hundred thousand buckets, in practice a few thousand.
+3. Only the counts of those buckets are added up value by value, each bucket apart from the others.
+
+The result equals Spark's ``percentile``: linear interpolation between the values at ranks floor((n - 1) q) and
+ceil((n - 1) q) of the group's non-null values, with -inf < finite values < +inf < NaN.
 """
 
 from __future__ import annotations
@@ -31,155 +18,55 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Equal-width buckets per refinement step.
-FANOUT = 4096
-# Largest interval ranked directly (its distinct values are held by one window task).
-EXACT_ROWS = 2_000_000
-# Largest number of open intervals sent to every task as a broadcast.
-BROADCAST_INTERVALS = 500_000
-# Refinement steps before the remaining intervals are ranked directly. Each step
-# narrows an interval's value range about ``fanout`` times, so a few steps reach
-# single values for any realistic data; the cap only guards degenerate ranges.
-MAX_STEPS = 16
-
-_NEG, _FINITE, _POS, _NAN = 0, 1, 2, 3
+#: Buckets per factor of e between two values; and the bucket of 1, so that all positive values have positive buckets.
+BUCKETS, MIDDLE = 256, 200_000
 
 
-def _same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
+def _on(left: str, right: str, keys: Sequence[str]) -> Column:
     """Null-safe equality of every key of two aliased frames (a null key is a group of its own)."""
-    return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
+    return reduce(lambda a, b: a & b, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys))
 
 
-def _on(conds: list[Column]) -> Column:
-    return reduce(lambda acc, c: acc & c, conds)
-
-
-def _rows_in_intervals(base: DataFrame, intervals: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
-    """Finite rows of ``base`` with the (keys, __lo, __hi) interval containing them.
-
-    Intervals of one group are either equal or disjoint, so each row meets at most one.
-    """
-    iv = intervals.alias("iv")
-    if small:
-        iv = F.broadcast(iv)
-    cond = _same_keys("rows", "iv", keys) + [
-        F.col("rows.__c") == _FINITE, F.col("rows.__v") >= F.col("iv.__lo"), F.col("rows.__v") <= F.col("iv.__hi")]
-    return (base.alias("rows").join(iv, _on(cond))
-            .select(*[F.col(f"rows.{k}") for k in keys], "rows.__v", "iv.__lo", "iv.__hi"))
+def _bucket(v: Column) -> Column:
+    """A bucket number that never falls while values rise."""
+    size = F.floor(F.ln(F.abs(v)) * BUCKETS) + MIDDLE
+    return (F.when(F.isnan(v), 3 * MIDDLE).when(F.abs(v) == float("inf"), F.signum(v) * 2 * MIDDLE)
+            .when(v == 0, 0).otherwise(F.signum(v) * size)).cast("int")
 
 
-def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], *,
-                    exact_rows: int | None = None, fanout: int | None = None) -> DataFrame:
+def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` group: keys, q, quantile.
 
     Null values are ignored; a group with no value has no rows. ``qs`` lie in [0, 1].
-    ``exact_rows`` and ``fanout`` default to EXACT_ROWS and FANOUT.
     """
-    exact_rows = EXACT_ROWS if exact_rows is None else exact_rows
-    fanout = FANOUT if fanout is None else fanout
-    keys = list(keys)
-    qs = sorted({float(q) for q in qs})
-    x = F.col(value).cast("double")
-    base = values.select(*keys, x.alias("__v")).where(F.col("__v").isNotNull())
-    largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= exact_rows:
-        # Every group has at most exact_rows values, which bounds the buffer of
-        # Spark's percentile (one counter per distinct value, merged map-side).
-        found = base.groupBy(*keys).agg(F.percentile("__v", F.array(*[F.lit(q) for q in qs])).alias("__p"))
-        return found.select(*keys, F.posexplode("__p").alias("__i", "quantile")).select(
-            *keys, F.array(*[F.lit(q) for q in qs])[F.col("__i")].alias("q"), "quantile")
-    # Only the keys and the value are kept, once: every later step reads this
-    # projection instead of recomputing the input's lineage (spills to disk if large).
-    base = (base.withColumn("__c", F.when(F.isnan("__v"), _NAN).when(F.col("__v") == float("inf"), _POS)
-                            .when(F.col("__v") == float("-inf"), _NEG).otherwise(_FINITE))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    finite = F.col("__c") == _FINITE
-    stats = base.groupBy(*keys).agg(
-        F.count("*").alias("__n"), F.count_if(F.col("__c") == _NEG).alias("__n0"),
-        F.count_if(finite).alias("__n1"), F.count_if(F.col("__c") == _POS).alias("__n2"),
-        F.min(F.when(finite, F.col("__v"))).alias("__lo"), F.max(F.when(finite, F.col("__v"))).alias("__hi"))
-    # One small row per group, read by every later step: computed once.
-    stats = stats.persist()
-    stats.count()
-
-    def position(q):
-        return (F.col("__n") - 1).cast("double") * F.lit(q)
-
-    ranks = F.array_distinct(F.array(*[r for q in qs for r in (F.floor(position(q)), F.ceil(position(q)))]))
-    targets = stats.select(*keys, "__n0", "__n1", "__n2", "__lo", "__hi", F.explode(ranks).alias("__r"))
-    r, n0, n1, n2 = F.col("__r"), F.col("__n0"), F.col("__n1"), F.col("__n2")
-    # A rank outside the finite values is -inf, +inf or NaN; one finite value resolves it too.
-    fixed = (F.when(r < n0, F.lit(float("-inf"))).when(r >= n0 + n1 + n2, F.lit(float("nan")))
-             .when(r >= n0 + n1, F.lit(float("inf"))).when(F.col("__lo") == F.col("__hi"), F.col("__lo")))
-    state = targets.select(*keys, "__r", "__lo", "__hi", (r - n0).alias("__rr"), n1.alias("__cnt"),
-                           fixed.cast("double").alias("__val"))
-
-    for _ in range(MAX_STEPS):
-        open_ = F.col("__val").isNull() & (F.col("__cnt") > exact_rows)
-        active = state.where(open_)
-        if active.isEmpty():
-            break
-        intervals = active.select(*keys, "__lo", "__hi").distinct()
-        small = intervals.count() <= BROADCAST_INTERVALS
-        inside = _rows_in_intervals(base, intervals, keys, small)
-        width = F.col("__hi") - F.col("__lo")
-        bucket = F.least(F.floor((F.col("__v") - F.col("__lo")) / width * F.lit(float(fanout))),
-                         F.lit(fanout - 1)).cast("int")
-        buckets = (inside.groupBy(*keys, "__lo", "__hi", bucket.alias("__b"))
-                   .agg(F.count("*").alias("__bn"), F.min("__v").alias("__blo"), F.max("__v").alias("__bhi")))
-        before = Window.partitionBy(*keys, "__lo", "__hi").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-        buckets = buckets.withColumn("__before", F.coalesce(F.sum("__bn").over(before), F.lit(0)))
-        cond = _same_keys("a", "b", keys) + [
-            F.col("a.__lo") == F.col("b.__lo"), F.col("a.__hi") == F.col("b.__hi"),
-            F.col("a.__rr") >= F.col("b.__before"), F.col("a.__rr") < F.col("b.__before") + F.col("b.__bn")]
-        refined = active.alias("a").join(buckets.alias("b"), _on(cond)).select(
-            *[F.col(f"a.{k}") for k in keys], "a.__r", F.col("b.__blo").alias("__lo"), F.col("b.__bhi").alias("__hi"),
-            (F.col("a.__rr") - F.col("b.__before")).alias("__rr"), F.col("b.__bn").alias("__cnt"),
-            F.when(F.col("b.__blo") == F.col("b.__bhi"), F.col("b.__blo")).alias("__val"))
-        # The next state refers to this one several times; a reliable checkpoint
-        # (under the session's checkpoint folder) keeps each step's plan flat.
-        state = state.where(~open_).unionByName(refined).checkpoint(eager=True)
-
-    pending = state.where(F.col("__val").isNull())
-    intervals = pending.select(*keys, "__lo", "__hi").distinct()
-    inside = _rows_in_intervals(base, intervals, keys, intervals.count() <= BROADCAST_INTERVALS)
-    counts = inside.groupBy(*keys, "__lo", "__hi", "__v").agg(F.count("*").alias("__vn"))
-    before = Window.partitionBy(*keys, "__lo", "__hi").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("__before", F.coalesce(F.sum("__vn").over(before), F.lit(0)))
-    cond = _same_keys("p", "c", keys) + [
-        F.col("p.__lo") == F.col("c.__lo"), F.col("p.__hi") == F.col("c.__hi"),
-        F.col("p.__rr") >= F.col("c.__before"), F.col("p.__rr") < F.col("c.__before") + F.col("c.__vn")]
-    picked = (pending.alias("p").join(counts.alias("c"), _on(cond))
-              .select(*[F.col(f"p.{k}") for k in keys], "p.__r", F.col("c.__v").alias("__val")))
-    at_rank = state.where(F.col("__val").isNotNull()).select(*keys, "__r", "__val").unionByName(picked)
-
-    wanted = stats.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(q).alias("q"), position(q).alias("__pos"), F.floor(position(q)).alias("__lower"),
-                 F.ceil(position(q)).alias("__higher")) for q in qs])).alias("__w")).select(*keys, "__w.*")
-    lo_v = at_rank.select(*keys, F.col("__r").alias("__lower"), F.col("__val").alias("__lv"))
-    hi_v = at_rank.select(*keys, F.col("__r").alias("__higher"), F.col("__val").alias("__hv"))
-    joined = (wanted.alias("w")
-              .join(lo_v.alias("l"), _on(_same_keys("w", "l", keys) + [F.col("w.__lower") == F.col("l.__lower")]))
-              .join(hi_v.alias("h"), _on(_same_keys("w", "h", keys) + [F.col("w.__higher") == F.col("h.__higher")]))
-              .select(*[F.col(f"w.{k}") for k in keys], "w.q", "w.__pos", "w.__lower", "w.__higher", "l.__lv", "h.__hv"))
-    lv, hv, pos = F.col("__lv"), F.col("__hv"), F.col("__pos")
-    quantile = (F.when((F.col("__lower") == F.col("__higher")) | (lv == hv), lv)
-                .otherwise((F.col("__higher") - pos) * lv + (pos - F.col("__lower")) * hv))
-    # The result is small (groups x quantiles): write it once under the checkpoint
-    # folder and release the cached rows, so callers hold no cache and no lineage.
-    result = joined.select(*keys, "q", quantile.alias("quantile")).persist()
-    out = result.checkpoint(eager=True)
-    for cached in (result, base, stats):
-        cached.unpersist()
-    return out
-
-
-def quantile_columns(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, float]], *,
-                     exact_rows: int | None = None, fanout: int | None = None) -> DataFrame:
+    keys, qs = list(keys), sorted({float(q) for q in qs})
+    rows = values.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    counts = rows.groupBy(*keys, "__v").agg(F.count("*").alias("__n")).withColumn("__b", _bucket(F.col("__v")))
+
+    group = Window.partitionBy(*keys)
+    position = (F.sum("__n").over(group) - 1).cast("double")
+    before = F.sum("__n").over(group.orderBy("__b")) - F.col("__n")
+    ranks = [F.struct(F.lit(q).alias("q"), (F.col("__last") * q).alias("at"), side(F.col("__last") * q).alias("rank"))
+             for q in qs for side in (F.floor, F.ceil)]
+    totals = counts.groupBy(*keys, "__b").agg(F.sum("__n").alias("__n")).select(
+        *keys, "__b", "__n", position.alias("__last"), before.alias("__before"))
+    within = lambda r: (r["rank"] >= F.col("__before")) & (r["rank"] < F.col("__before") + F.col("__n"))
+    wanted = totals.withColumn("__wanted", F.filter(F.array(*ranks), within)).where(F.size("__wanted") > 0)
+
+    near = counts.alias("c").join(wanted.alias("w"), _on("c", "w", [*keys, "__b"])).select(
+        *[F.col(f"c.{k}") for k in keys], "c.__v", "c.__n", "c.__b", "w.__wanted", F.col("w.__before").alias("__start"))
+    so_far = F.sum("__n").over(Window.partitionBy(*keys, "__b").orderBy("__v"))
+    near = near.withColumn("__before", F.col("__start") + so_far - F.col("__n"))
+    found = near.select(*keys, "__v", F.inline(F.filter("__wanted", within)))
+    ends = found.groupBy(*keys, "q").agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"), F.first("at").alias("at"))
+    lo, hi, part = F.col("lo"), F.col("hi"), F.col("at") - F.floor("at")
+    return ends.select(*keys, "q", F.when(lo == hi, lo).otherwise((F.ceil("at") - F.col("at")) * lo + part * hi).alias("quantile"))
+
+
+def quantile_columns(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, float]]) -> DataFrame:
     """One row per group of ``keys`` with a column per (name, values, q) spec holding that exact quantile.
 
     All specs share one pass: the measures are stacked as (keys, measure, value)
@@ -198,7 +85,7 @@ def quantile_columns(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[s
     entries = [F.struct(F.lit(i).alias("__m"), m.cast("double").alias("__x")) for i, m in enumerate(measures)]
     long = df.select(*keys, F.inline(F.array(*entries)))
     qs = sorted({float(q) for _, _, q in specs})
-    found = group_quantiles(long, [*keys, "__m"], "__x", qs, exact_rows=exact_rows, fanout=fanout)
+    found = group_quantiles(long, [*keys, "__m"], "__x", qs)
     cols = [F.max(F.when((F.col("__m") == i) & (F.col("q") == float(q)), F.col("quantile"))).alias(name)
             for (name, _, q), i in zip(specs, index)]
     return found.groupBy(*keys).agg(*cols)
@@ -210,7 +97,7 @@ def join_by_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     if not keys:
         raise ValueError("join_by_keys needs at least one key")
     extra = [c for c in right.columns if c not in keys]
-    return (left.alias("lhs").join(right.alias("rhs"), _on(_same_keys("lhs", "rhs", keys)), "left")
+    return (left.alias("lhs").join(right.alias("rhs"), _on("lhs", "rhs", keys), "left")
             .select(*[F.col(f"lhs.{c}") for c in left.columns], *[F.col(f"rhs.{c}") for c in extra]))
 
 
@@ -220,30 +107,9 @@ class Median:
     values: Column
 
 
-def percentile_fits(df: DataFrame, rows: int | None = None) -> bool:
-    """Whether Spark's ``percentile`` may run on ``df`` as it is.
-
-    True when the table has at most EXACT_ROWS rows (``rows`` when the caller
-    already counted them), so no group can hold more values than the bound.
-    """
-    return (df.count() if rows is None else rows) <= EXACT_ROWS
-
-
-def median_or_percentile(expr, fits: bool) -> Column:
-    """A metric as an aggregate: a Median becomes Spark's percentile when the table fits."""
-    if isinstance(expr, Median):
-        if not fits:
-            raise ValueError("a median over a large table goes through quantile_columns")
-        return F.percentile(expr.values, F.lit(0.5))
-    return expr
-
-
-def grouped_metrics(df: DataFrame, keys, metrics) -> DataFrame:
+def grouped_metrics(df: DataFrame, keys: Sequence[str], metrics) -> DataFrame:
     """``df`` grouped by ``keys`` with the (name, aggregate or Median) metrics, in their order."""
-    if percentile_fits(df):
-        return df.groupBy(*keys).agg(*[median_or_percentile(expr, True).alias(name) for name, expr in metrics])
-    aggs = [expr.alias(name) for name, expr in metrics if not isinstance(expr, Median)]
-    out = df.groupBy(*keys).agg(*aggs)
+    out = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in metrics if not isinstance(expr, Median)])
     medians = [(name, m.values, 0.5) for name, m in metrics if isinstance(m, Median)]
     if medians:
         out = join_by_keys(out, quantile_columns(df, keys, medians), keys)

@@ -2,10 +2,8 @@
 
 Counts and means of all levels come from one grouping-sets aggregate: Spark's
 Expand replicates each row once per grouping set and partial aggregation runs
-before the exchange. Medians are exact. When the table is small enough that no
-group can exceed the quantile bound, they are Spark percentiles in the same
-aggregate; otherwise they come from the grouped-quantile operator over the same
-levels, which never holds a whole group in one task.
+before the exchange. Medians are exact and come from the grouped-quantile
+operator over the same levels, which never holds a whole group in one task.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abode.config import MISSING_LABEL
-from abode.operators.quantiles import (Median, grouped_metrics, join_by_keys, median_or_percentile, percentile_fits,
-                                       quantile_columns)
+from abode.operators.quantiles import Median, grouped_metrics, join_by_keys, quantile_columns
 from abode.operators.topk import top_n
 
 KEY_COLUMNS = ("year_month", "CountyOrParish", "City", "UnifiedSchoolDistrict")
@@ -62,26 +59,19 @@ def _gid(level_keys) -> int:
     return sum(1 << (n - 1 - i) for i, k in enumerate(KEY_COLUMNS) if k not in level_keys)
 
 
-def market_summaries(df: DataFrame, metrics, levels=LEVELS, rows: int | None = None) -> DataFrame:
+def market_summaries(df: DataFrame, metrics, levels=LEVELS) -> DataFrame:
     """Stacked summaries: summary_level, the four keys (null where a level doesn't use one), metrics.
 
     Null key values become 'Missing' before grouping, so they are told apart from unused keys.
-    ``rows``, when given, is an upper bound on the table's row count known from an earlier stage.
     """
     filled = df.withColumns({k: F.coalesce(F.col(k).cast("string"), F.lit(MISSING_LABEL))
                              if k in df.columns else F.lit(MISSING_LABEL) for k in KEY_COLUMNS})
     sets = [[F.col(k) for k in keys] for _, keys in levels]
-    fits = percentile_fits(df, rows)
-    aggs = [median_or_percentile(expr, fits).alias(name) for name, expr in metrics
-            if fits or not isinstance(expr, Median)]
-    grouped = filled.groupingSets(sets, *KEY_COLUMNS).agg(*aggs, F.grouping_id().alias("__gid"))
-    level = None
-    for name, keys in levels:
-        cond = F.col("__gid") == _gid(keys)
-        level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
-    plain = [name for name, expr in metrics if fits or not isinstance(expr, Median)]
-    stacked = grouped.select(level.alias("summary_level"), *KEY_COLUMNS, *plain)
-    medians = [] if fits else [(name, m.values) for name, m in metrics if isinstance(m, Median)]
+    plain = [(name, expr) for name, expr in metrics if not isinstance(expr, Median)]
+    medians = [(name, expr.values) for name, expr in metrics if isinstance(expr, Median)]
+    grouped = filled.groupingSets(sets, *KEY_COLUMNS).agg(*[e.alias(name) for name, e in plain], F.grouping_id().alias("__gid"))
+    level = F.coalesce(*[F.when(F.col("__gid") == _gid(keys), F.lit(name)) for name, keys in levels])
+    stacked = grouped.select(level.alias("summary_level"), *KEY_COLUMNS, *[name for name, _ in plain])
     if medians:
         # The same levels as the grouping sets: one copy of each row per level, unused keys null.
         per_level = [F.struct(F.lit(name).alias("summary_level"),

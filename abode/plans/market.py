@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from abode.config import LISTINGS
 from abode.operators import combine, comparables
-from abode.plans.pipeline import MarketPipeline
+from abode.plans.pipeline import MarketPipeline, stage_row_flow as row_flow
 from abode.streaming.incremental import merge_current_state
 
 
@@ -27,3 +27,8 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     active = current_listings(p, "MlsStatus", "PropertySubType", "ListingContractDate", "Latitude", "Longitude", "LivingArea")
     active = p.workspace.write(active.where(F.col("MlsStatus") == "Active"), "comparables/listings")
     return comparables.value_by_comparables(active, p.cleaned("sold"), p.workspace)
+
+
+def stage_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in and out of every stage from combining to outlier filtering, per dataset."""
+    return row_flow(MarketPipeline(spark, data_dir, write={"combine", "rates", "clean", "districts", "outliers"}))

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from abode.config import COMPLETENESS_FEATURES, DATASETS, DatasetSpec
+from abode.config import COMPLETENESS_FEATURES, DATASETS
 from abode.operators import combine as comb
 from abode.operators import features as feat
 from abode.operators import outliers as outl
@@ -44,11 +44,13 @@ class MarketPipeline:
         self.write_stages = set(self.STAGES) if write is True else set(write or ())
         self._ws = workspace
         self._memo: dict = {}
+        #: Rows of the chosen files of each combined dataset.
+        self.rows_in: dict[str, int] = {}
 
     @property
     def workspace(self) -> Workspace:
         if self._ws is None:
-            self._ws = Workspace(self.spark, name="market")
+            self._ws = Workspace(self.spark, name="market", count_rows=True)
         return self._ws
 
     def _once(self, key, build):
@@ -91,19 +93,21 @@ class MarketPipeline:
         """The combined Residential table, checked for row conservation as it is written."""
         def build():
             spec = DATASETS[ds]
-            df = comb.combine_extract(self.extract(ds), self.chosen(ds), spec)
+            rows = comb.chosen_rows(self.extract(ds), self.chosen(ds), spec)
             if not self.writes("combine"):
-                return df
-            counts = self.ingest_counts(ds).agg(F.sum("row_count").alias("rows"),
-                                                F.sum("residential_rows").alias("kept")).collect()[0]
-            union = landed.keep_chosen_rows(self.extract(ds), self.chosen(ds)).count()
-            if union != (counts["rows"] or 0):
-                raise RuntimeError(f"{ds}: the union holds {union} rows, but its files hold {counts['rows']}")
-            self.workspace.write(self.ingest_counts(ds), f"combine/{ds}_ingest_counts")
-            out = self.workspace.write(df, f"combine/{ds}")
-            written = out.count()
+                return comb.residential_rows(rows, spec)
+            # Rows are counted on their way into the table, so the checks read no extract again.
+            files, table = f"combine/{ds}_ingest_counts", f"combine/{ds}"
+            counts = self.workspace.write(self.ingest_counts(ds), files).agg(
+                F.sum("row_count").alias("rows"), F.sum("residential_rows").alias("kept")).collect()[0]
+            union = Observation()
+            out = self.workspace.write(comb.residential_rows(rows.observe(union, F.count(F.lit(1)).alias("rows")), spec), table)
+            if union.get["rows"] != (counts["rows"] or 0):
+                raise RuntimeError(f"{ds}: the union holds {union.get['rows']} rows, but its files hold {counts['rows']}")
+            written = self.workspace.rows[table] if table in self.workspace.rows else out.count()
             if written != (counts["kept"] or 0):
                 raise RuntimeError(f"{ds}: combined {written} rows, but files hold {counts['kept']} Residential rows")
+            self.rows_in[ds] = union.get["rows"]
             return out
         return self._once(("combined", ds), build)
 
@@ -220,8 +224,7 @@ class MarketPipeline:
         def build():
             eng = self.engineered(ds)
             metrics = summ.sold_metrics() if ds == "sold" else summ.listing_metrics("ClosePrice" in eng.columns)
-            # The outlier stage counted its input; later stages only drop rows.
-            stacked = summ.market_summaries(eng, metrics, rows=self.outliers(ds)[2].rows)
+            stacked = summ.market_summaries(eng, metrics)
             out = self._out(stacked, f"summaries/{ds}_stacked")
             if self.writes("summaries"):
                 for level, _ in summ.LEVELS:
@@ -246,5 +249,18 @@ def monthly_preview_of(p: MarketPipeline) -> DataFrame:
     return sold.unionByName(lst)
 
 
-def spec_of(ds: str) -> DatasetSpec:
-    return DATASETS[ds]
+ROW_FLOW = (("combine", "combine/{}"), ("rates", "rates/{}"), ("clean", "clean/{}"), ("districts", "districts/{}"),
+            ("outliers", "outliers/{}_filtered"))
+
+
+def stage_row_flow(p: MarketPipeline) -> DataFrame:
+    """Rows that every stage up to the outlier filter took in, passed on and removed, as counted while they were written."""
+    rows = []
+    for ds in DATASETS:
+        p.outliers(ds)
+        taken = p.rows_in[ds]
+        for k, (stage, table) in enumerate(ROW_FLOW, 1):
+            passed = p.workspace.rows[table.format(ds)]
+            rows.append((ds, k, stage, taken, passed, taken - passed))
+            taken = passed
+    return rows_frame(p.spark, rows, "dataset string, stage_no int, stage string, rows_in bigint, rows_out bigint, rows_removed bigint")

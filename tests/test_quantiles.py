@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from abode.operators import quantiles
 from abode.operators.quantiles import group_quantiles, join_by_keys, quantile_columns
 
 QS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
@@ -47,6 +48,7 @@ def rows():
     out += [(None, 5.0), (None, 1.5), (None, None), ("empty", None), ("empty", None)]
     out += [("odd", float("inf")), ("odd", float("-inf")), ("odd", 2.0), ("odd", float("nan")), ("odd", 2.0)]
     out += [("one", 42.0)]
+    out += [("tiny", v * sign) for v in (5e-324, 1e-300, 1e-9, 0.0, 1.0, 1.0000001, 1e300, 1.7e308) for sign in (1, -1)]
     rnd.shuffle(out)
     return out
 
@@ -59,11 +61,13 @@ def expected(rows):
     return {(k, q): brute(vs, q) for k, vs in groups.items() for q in QS}
 
 
-@pytest.mark.parametrize("exact_rows,fanout", [(10_000_000, 4096), (5, 4), (1, 2), (50, 16)])
-def test_matches_brute_force(spark, rows, exact_rows, fanout):
+@pytest.mark.parametrize("buckets", [256, 1, 100_000])
+def test_matches_brute_force(spark, rows, buckets, monkeypatch):
+    monkeypatch.setattr(quantiles, "BUCKETS", buckets)
+    monkeypatch.setattr(quantiles, "MIDDLE", 800 * buckets)
     df = spark.createDataFrame(rows, "k string, v double")
     got = {(r["k"], r["q"]): r["quantile"]
-           for r in group_quantiles(df, ["k"], "v", QS, exact_rows=exact_rows, fanout=fanout).collect()}
+           for r in group_quantiles(df, ["k"], "v", QS).collect()}
     want = expected(rows)
     assert set(got) == set(want)
     bad = [(key, got[key], want[key]) for key in want if not same(got[key], want[key])]
@@ -74,7 +78,7 @@ def test_matches_spark_percentile_on_finite_values(spark, rows):
     finite = [(k, v) for k, v in rows if v is None or math.isfinite(v)]
     df = spark.createDataFrame(finite, "k string, v double")
     ours = {(r["k"], r["q"]): r["quantile"]
-            for r in group_quantiles(df, ["k"], "v", QS, exact_rows=20, fanout=8).collect()}
+            for r in group_quantiles(df, ["k"], "v", QS).collect()}
     spark_rows = df.groupBy("k").agg(F.percentile("v", F.array(*[F.lit(q) for q in QS])).alias("p")).collect()
     for r in spark_rows:
         if r["p"] is None:
@@ -90,8 +94,7 @@ def test_several_measures_and_keys(spark):
     data += [("a", 2, 3.0, None), ("b", 1, 7.0, 8.0), (None, 1, 1.0, 2.0), (None, 1, 3.0, 4.0)]
     df = spark.createDataFrame(data, "k1 string, k2 int, x double, y double")
     x, y = F.col("x"), F.col("y")
-    wide = quantile_columns(df, ["k1", "k2"], [("x_med", x, 0.5), ("x_q3", x, 0.75), ("y_med", y, 0.5)],
-                            exact_rows=3, fanout=2)
+    wide = quantile_columns(df, ["k1", "k2"], [("x_med", x, 0.5), ("x_q3", x, 0.75), ("y_med", y, 0.5)])
     counts = df.groupBy("k1", "k2").agg(F.count("*").alias("n"))
     got = {(r["k1"], r["k2"]): (r["n"], r["x_med"], r["x_q3"], r["y_med"])
            for r in join_by_keys(counts, wide, ["k1", "k2"]).collect()}
