@@ -37,14 +37,17 @@ def _bucket(v: Column) -> Column:
             .when(v == 0, 0).otherwise(F.signum(v) * size)).cast("int")
 
 
-def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+def group_quantiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
+                    times: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` group: keys, q, quantile.
 
-    Null values are ignored; a group with no value has no rows. ``qs`` lie in [0, 1].
+    Null values are ignored; a group with no value has no rows. ``qs`` lie in [0, 1]. ``times`` names a column that
+    says how often each row counts.
     """
     keys, qs = list(keys), sorted({float(q) for q in qs})
-    rows = values.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    counts = rows.groupBy(*keys, "__v").agg(F.count("*").alias("__n")).withColumn("__b", _bucket(F.col("__v")))
+    often = F.col(times) if times else F.lit(1)
+    rows = values.select(*keys, F.col(value).cast("double").alias("__v"), often.alias("__n")).where(F.col("__v").isNotNull())
+    counts = rows.groupBy(*keys, "__v").agg(F.sum("__n").alias("__n")).withColumn("__b", _bucket(F.col("__v")))
 
     group = Window.partitionBy(*keys)
     position = (F.sum("__n").over(group) - 1).cast("double")

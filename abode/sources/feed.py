@@ -78,6 +78,13 @@ def pages_without_records(feed_pages: DataFrame) -> DataFrame:
             .where(F.col("n") <= 0).drop("n"))
 
 
+def page_record_counts(feed_pages: DataFrame) -> DataFrame:
+    """Every distinct page with the number of records that it yields."""
+    pages = feed_pages.dropDuplicates(["page_id"])
+    return pages.select("page_id", "dataset", "window_start",
+                        F.greatest(F.coalesce(F.size(page_records("body")), F.lit(0)), F.lit(0)).alias("records"))
+
+
 def feed_typed_records(extract: DataFrame) -> DataFrame:
     """Numbers and dates parsed from the feed text; identifiers and names stay text."""
     return extract.select(
