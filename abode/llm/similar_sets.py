@@ -1,28 +1,31 @@
 """Exact Jaccard similarity join of documents by their word shingles.
 
 All shingles have one order: by hash, with the most frequent ones last. If two sets share at least three quarters of
-their union, two neighbours in the order of the union belong to both sets, and such a pair stands in the first half of
-each set. So the pairs of neighbours in the first half are the keys under which a set is listed. All of them are needed: in
-a large group of edited copies the shared shingles are frequent, and those of each copy's own edits come before them.
+their union, the first shingle that they have in common stands in the first quarter of each set (one more, to be exact). So a
+set is listed under the shingles of its first quarter.
+
+A list is divided into blocks by the sizes of its sets, each a third wider than the one before. A set stands in the block of
+its own size. Its position in the list, the number of shingles before the common one, bounds how much it can share with
+larger sets. It also stands in the next block only if that bound reaches so far; otherwise that block is skipped.
 
 The lists are long where documents are near copies of each other. Most of their comparisons are skipped by what is known
 of similar sets:
 
 * Equal sets are one class with one representative.
-* Each list is led by the set that shares most keys with others, and its sets are first compared with the leader alone.
+* Each block is led by the set that shares most keys with others, and its sets are first compared with the leader alone.
   Linked sets form components, within which all answers follow.
 * Only sets apart from their leader's component are then compared with all sets that have this leader. Any two sets of a
-  list have a leader in common, so no pair is missed. A link to a component answers for all its members.
+  block have a leader in common, so no pair is missed. A link to a component answers for all its members.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
@@ -67,8 +70,8 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, f1 long, f2 long, frequent array<struct<shingle: long, count: long>>")
 
 
-def list_keys(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
-    """The keys under which each document's set is listed."""
+def list_keys(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """The shingles under which each document's set is listed, in order. They are cut to 40 bits, which only adds candidates."""
 
     def make():
         def keys(texts):
@@ -76,13 +79,25 @@ def list_keys(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
                 if len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     s = np.concatenate([s[~late], s[late]])
-                s = s[:len(s) // 2 + 2]
-                yield (mix(s[:-1] * np.uint64(3) + s[1:]).view(np.int64).tolist(),)
+                yield ((s[:len(s) * (100 - percent) // 100 + 1] >> np.uint64(24)).view(np.int64).tolist(),)
         return keys
 
     return map_texts(docs, make, "keys array<long>")
 
 
+def size_blocks(percent: int) -> Column:
+    """The blocks of a list in which a set of ``n_shingles`` stands, by the ``position`` of the shingle in it.
+
+    If that shingle is the first one shared with a set of m, they share at most n - position of n + m - shared.
+    """
+    n, share = F.col("n_shingles"), percent / 100
+    block = lambda size: F.floor(F.log(size.cast("double")) / max(-math.log(share), 1e-6))
+    reach = (n - F.col("position")) * (1 + share) / share - n
+    # A little more than the bound, so that rounding never hides a block.
+    last = F.least(block(n) + 1, block(F.greatest(reach * 1.000001 + 0.001, n)))
+    return F.sequence(block(n), last)
+
+
 def packed_sets(docs: DataFrame, width: int) -> DataFrame:
     """Each document's set as sorted 40-bit hashes, which compare like the full ones and take less room."""
 
@@ -178,7 +193,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     ignored. The ``most_frequent`` shingles only shape the order, never the result.
     """
     if percent < 75:
-        raise ValueError("sets that share less than three quarters may have no neighbours in common")
+        raise ValueError("sets must share at least three quarters")
     spark = docs.sparkSession
     space = Workspace(spark, name="similar-sets")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -190,10 +205,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     classes = space.write(prints.filter("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2", "n_shingles")
                           .agg(F.min("doc_id").alias("first_id")), "classes")
 
-    listed = list_keys(docs, width, frequent).join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-    listed = space.write(listed.select("doc_id", F.explode("keys").alias("key")), "listed")
-    lists = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = space.write(listed.join(lists, "key"), "shared")
+    firsts = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
+    listed = list_keys(docs, width, percent, frequent).join(firsts.select("doc_id"), "doc_id")
+    listed = space.write(listed.select("doc_id", F.posexplode("keys").alias("position", "key")), "listed")
+    common = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    blocks = listed.join(common, "key").join(firsts, "doc_id").select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
+    blocks = space.write(blocks.select("doc_id", F.struct("key", "block").alias("key")), "blocks")
+    lists = blocks.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = space.write(blocks.join(lists, "key"), "shared")
     support = shared.groupBy("doc_id").agg(F.sum("n").alias("support"))
     leaders = shared.join(support, "doc_id").groupBy("key").agg(F.max(F.struct("support", "doc_id")).alias("lead"))
     near = space.write(shared.join(leaders, "key").select(F.col("lead.doc_id").alias("lead"), "doc_id").distinct(), "near")

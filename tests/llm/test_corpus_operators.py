@@ -150,6 +150,25 @@ def test_similar_documents_equal_all_pairs(docs, empty, texts):
     assert similar_sets.similar_documents(empty).count() == 0
 
 
+def test_links_between_sets_of_unlike_size_are_found(spark):
+    """Made-up texts that lack up to a fifth of another one, at its start, at its end or throughout, near the threshold."""
+    rng, rows = random.Random(21), []
+    for size in (1, 2, 3, 4, 7, 12, 40, 150, 151, 400):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size + 4)]
+        for cut in (0, size // 4 - 1, size // 4, size // 4 + 1, size // 5):
+            rows += [base[max(cut, 0):], base[:len(base) - max(cut, 0)], base + [f"x{k}" for k in range(max(cut, 0))]]
+    texts = [" ".join(words) for words in rows]
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = list(range(len(texts)))
+    for a, b in links:
+        if group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = by_id(similar_sets.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[k]["component_id"] for k in range(len(texts))] == group
+
+
 def test_copies_with_many_edits_of_their_own_are_linked(spark):
     """Made-up copies of one text, each with ten words changed: their shared shingles are the frequent ones."""
     rng = random.Random(11)
@@ -229,6 +248,7 @@ def test_no_shard_holds_all_surroundings_of_a_common_passage(spark, monkeypatch)
         return compare(contexts, *rest)
 
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 9000)
     monkeypatch.setattr(repeated_passages, "compare_contexts", watched)
     rows = [(k, t, None, None, None, 0, "") for k, t in enumerate(texts)]
     check_removed(by_id(repeated_passages.remove_repeats(spark.createDataFrame(rows, SCHEMA))), texts)
