@@ -7,8 +7,9 @@ the bytes of all strings that picked it.
 * A context that occurs twice repeats as a whole, which its hash tells.
 * Only where an anchor has several different contexts, one of each is sent to a shard. There a suffix array shows which of
   their strings repeat.
-* An anchor with more contexts than fit into a shard is crowded. Its strings are counted by hash instead, each apart from
-  the others, so no task holds all contexts of an anchor.
+* An anchor with more contexts than fit into a shard is crowded. Its contexts are dealt to blocks, and its strings are
+  counted by hash instead. A block sends the distinct hashes to buckets, packed into one row for each, and learns which of
+  them other blocks have as well. So no task holds all contexts of an anchor, and a common string is sent once by each block.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,15 @@ from pyspark.sql import functions as F
 from abode.llm.rolling import mix, range_hashes, running_sums
 from abode.llm.shingles import blocks
 from abode.llm.suffixes import repeated_starts
-from abode.llm.texts import SLICE, text_of
+from abode.llm.texts import text_of
 from abode.plans.workspace import Workspace
 
 GRAM = 64
 PLACE = np.uint64((1 << 28) - 1)
 #: Bytes of contexts sorted at once; an anchor with more of them is crowded.
 SHARD_BYTES = 1_000_000
+#: Bytes of crowded contexts that are hashed at once.
+BLOCK_BYTES = 4_000_000
 
 
 def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -125,26 +129,51 @@ def compare_contexts(contexts: DataFrame, length: int, partitions: int) -> DataF
             .sortWithinPartitions("anchor").mapInArrow(run, "anchor long, context long, first long, last long"))
 
 
-def every_string(contexts: DataFrame, length: int) -> DataFrame:
-    """The hash of every string of the contexts (``anchor``, ``context``, ``first``, ``bytes``), with its ``start``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, SLICE):
-                anchor, context, first, held = batch.slice(k, SLICE).columns
-                held = held.to_pylist()
-                sizes = np.array(list(map(len, held)))
-                n = sizes - length + 1
-                owner = np.repeat(np.arange(len(n)), n)
-                place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = (np.cumsum(sizes) - sizes)[owner] + place
-                string = range_hashes(running_sums(np.frombuffer(b"".join(held), np.uint8)), at, at + length)
-                yield pa.RecordBatch.from_arrays(
-                    [anchor.take(pa.array(owner)), context.take(pa.array(owner)), pa.array(first.to_numpy()[owner] + place),
-                     pa.array(string.view(np.int64))], names=["anchor", "context", "start", "string"])
-
-    return contexts.select("anchor", "context", "first", "bytes").mapInArrow(
-        run, "anchor long, context long, start long, string long")
+def compare_crowded(contexts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Like :func:`compare_contexts`, for contexts that lie in blocks (``block``) whatever their anchor."""
+
+    def strings(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted contexts of a block, and the owner, place and hash of each string."""
+        rows = rows.sort_values(["anchor", "context"])
+        sizes = rows["bytes"].map(len).to_numpy()
+        n = sizes - length + 1
+        owner = np.repeat(np.arange(len(n)), n)
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = (np.cumsum(sizes) - sizes)[owner] + place
+        return rows, owner, place, range_hashes(running_sums(np.frombuffer(b"".join(rows["bytes"]), np.uint8)), at, at + length)
+
+    def by_bucket(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes by bucket, where each bucket begins, and whether a hash stands in the block twice."""
+        distinct, times = np.unique(found, return_counts=True)
+        bucket = distinct % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        return distinct[order], np.searchsorted(bucket[order], np.arange(buckets + 1)), times[order] > 1
+
+    def send(rows: pd.DataFrame) -> pd.DataFrame:
+        distinct, edge, _ = by_bucket(strings(rows)[3])
+        return pd.DataFrame([(rows["block"].iloc[0], k, distinct[edge[k]:edge[k + 1]].tobytes()) for k in range(buckets)],
+                            columns=["block", "bucket", "hashes"])
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        _, at, times = np.unique(np.frombuffer(b"".join(rows["hashes"]), "<u8"), return_inverse=True, return_counts=True)
+        several, end = times[at] > 1, np.cumsum([len(h) // 8 for h in rows["hashes"]])
+        return rows.assign(hashes=[part.tobytes() for part in np.split(several, end[:-1])])
+
+    def mark(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows, owner, place, found = strings(rows)
+        distinct, _, twice = by_bucket(found)
+        twice |= np.frombuffer(b"".join(answers.sort_values("bucket")["hashes"]), bool)
+        hit = np.flatnonzero(np.isin(found, distinct[twice]))
+        new = (np.diff(hit, prepend=-2) > 1) | (np.diff(owner[hit], prepend=-1) > 0)
+        begin, end = hit[new], hit[np.append(new[1:], True)[:len(hit)]]
+        held = rows.iloc[owner[begin]]
+        return pd.DataFrame({"anchor": held["anchor"].to_numpy(), "context": held["context"].to_numpy(),
+                             "first": held["first"].to_numpy() + place[begin], "last": held["first"].to_numpy() + place[end]})
+
+    sent = contexts.groupBy("block").applyInPandas(send, "block long, bucket long, hashes binary")
+    answers = sent.groupBy("bucket").applyInPandas(count, "block long, bucket long, hashes binary")
+    return contexts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        mark, "anchor long, context long, first long, last long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -> DataFrame:
@@ -164,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -
         F.count("*").alias("times"), F.min("doc_id").alias("doc_id"),
         F.max(F.col("last") - F.col("first") + length).alias("size")), "contexts")
     several = space.write(contexts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("size").alias("size")).filter(
-        "n > 1").select("anchor", (F.col("size") > SHARD_BYTES).alias("crowded")), "several")
+        "n > 1").select("anchor", "size", (F.col("size") > SHARD_BYTES).alias("crowded")), "several")
     texts = docs.select("doc_id", F.encode(text_of(), "UTF-8").alias("data"))
     piece = F.explode("places").alias("p")
 
@@ -179,11 +208,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -
 
     partial = space.write(compare_contexts(held(several.filter("not crowded")), length, partitions), "ranges")
     crowded = several.filter("crowded")
-    if not crowded.isEmpty():
-        strings = every_string(space.write(held(crowded), "crowded"), length)
-        again = space.write(strings.groupBy("anchor", "string").count().filter("count > 1").drop("count"), "strings")
-        partial = partial.unionByName(strings.join(again, ["anchor", "string"]).select(
-            "anchor", "context", F.col("start").alias("first"), F.col("start").alias("last")))
+    size = crowded.agg(F.sum("size")).first()[0]
+    if size:
+        block = F.pmod(F.xxhash64("anchor", "context"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+        partial = partial.unionByName(compare_crowded(space.write(held(crowded).select("*", block), "crowded"), length, partitions))
 
     whole = found.join(contexts.filter("times > 1").select("anchor", "context"), ["anchor", "context"])
     parts = partial.join(contexts.filter("times = 1").select("anchor", "context", "doc_id"), ["anchor", "context"])
