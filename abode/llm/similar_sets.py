@@ -12,8 +12,8 @@ The lists are long where documents are near copies of each other. Most of their
 of similar sets:
 
 * Equal sets are one class with one representative.
-* Each block is led by the set that shares most keys with others, and its sets are first compared with the leader alone.
-  Linked sets form components, within which all answers follow.
+* Each block is led by the set that shares most keys with others, and its sets are first compared with the leader alone,
+  beginning with the best of a set's leaders. Linked sets form components, within which all answers follow.
 * Only sets apart from their leader's component are then compared with all sets that have this leader. Any two sets of a
   block have a leader in common, so no pair is missed. A link to a component answers for all its members.
 """
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
@@ -206,29 +206,42 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
                           .agg(F.min("doc_id").alias("first_id")), "classes")
 
     firsts = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
-    listed = list_keys(docs, width, percent, frequent).join(firsts.select("doc_id"), "doc_id")
-    listed = space.write(listed.select("doc_id", F.posexplode("keys").alias("position", "key")), "listed")
-    common = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    blocks = listed.join(common, "key").join(firsts, "doc_id").select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
+    listed = list_keys(docs, width, percent, frequent).join(firsts, "doc_id").select(
+        "doc_id", "n_shingles", F.posexplode("keys").alias("position", "key"))
+    common = listed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+    blocks = common.select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
     blocks = space.write(blocks.select("doc_id", F.struct("key", "block").alias("key")), "blocks")
     lists = blocks.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = space.write(blocks.join(lists, "key"), "shared")
     support = shared.groupBy("doc_id").agg(F.sum("n").alias("support"))
     leaders = shared.join(support, "doc_id").groupBy("key").agg(F.max(F.struct("support", "doc_id")).alias("lead"))
-    near = space.write(shared.join(leaders, "key").select(F.col("lead.doc_id").alias("lead"), "doc_id").distinct(), "near")
+    near = space.write(shared.join(leaders, "key").select("lead", "doc_id").distinct(), "near")
 
     sets = space.write(packed_sets(docs.join(support.select("doc_id"), "doc_id", "left_semi"), width), "sets")
     alone = sets.withColumn("component", F.col("doc_id"))
-    heads = near.select("lead", F.col("lead").alias("doc_id")).distinct()
-    links = space.write(compare(heads, near.filter("lead <> doc_id"), alone, percent, partitions), "links")
+    near = near.select("lead.support", F.col("lead.doc_id").alias("lead"), "doc_id")
+    best = near.groupBy("doc_id").agg(F.max(F.struct("support", "lead")).alias("best")).select("best.lead", "doc_id")
+    near = near.drop("support")
+
+    def led(pairs: DataFrame, name: str) -> DataFrame:
+        """Links between sets and their leaders."""
+        heads = pairs.select("lead", F.col("lead").alias("doc_id")).distinct()
+        return space.write(compare(heads, pairs.filter("lead <> doc_id"), alone, percent, partitions), name)
+
+    def unsettled(known: DataFrame) -> DataFrame:
+        """Sets apart from their leader's component."""
+        of = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+        return near.join(of("lead"), "lead", "left").join(of("doc_id"), "doc_id", "left").filter(
+            F.coalesce("lead_component", "lead") != F.coalesce("doc_id_component", "doc_id")).select("lead", "doc_id")
+
+    # Most sets are linked with their best leader, which settles their other leaders of the same component.
+    links = led(best, "linked-best")
+    links = links.unionByName(led(space.write(unsettled(components(links, space, "best")), "open"), "linked"))
     known = components(links, space, "first")
 
     grouped = alone.drop("component").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    of = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
-    apart = near.join(of("lead"), "lead", "left").join(of("doc_id"), "doc_id", "left").filter(
-        F.coalesce("lead_component", "lead") != F.coalesce("doc_id_component", "doc_id")).select("lead", "doc_id")
-    apart = space.write(apart, "apart")
+    apart = space.write(unsettled(known), "apart")
     more = compare(near.join(apart.select("lead").distinct(), "lead"), apart, grouped, percent, partitions)
     known = components(links.unionByName(more), space, "all")
 
