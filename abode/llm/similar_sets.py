@@ -70,19 +70,37 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, f1 long, f2 long, frequent array<struct<shingle: long, count: long>>")
 
 
-def list_keys(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The shingles under which each document's set is listed, in order. They are cut to 40 bits, which only adds candidates."""
+def packed_sets(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
+    """Each document's set in the order of all shingles, as 40-bit hashes: they compare like full ones and take less room."""
 
     def make():
-        def keys(texts):
+        def pack(texts):
             for s in shingle_sets([t.encode() for t in texts], width):
                 if len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     s = np.concatenate([s[~late], s[late]])
-                yield ((s[:len(s) * (100 - percent) // 100 + 1] >> np.uint64(24)).view(np.int64).tolist(),)
-        return keys
+                yield len(s), (s >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PACKED].tobytes()
+        return pack
+
+    return map_texts(docs, make, "size long, hashes binary")
+
+
+def unpack(data: bytes) -> np.ndarray:
+    raw = np.frombuffer(data, np.uint8).reshape(-1, PACKED)
+    out = np.zeros((len(raw), 8), np.uint8)
+    out[:, :PACKED] = raw
+    return out.reshape(-1).view("<u8")
+
+
+def list_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles under which each set is listed, in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [unpack(s[:PACKED * (len(s) // PACKED * (100 - percent) // 100 + 1)]).view("<i8") for s in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "keys"])
 
-    return map_texts(docs, make, "keys array<long>")
+    return sets.select(F.col("doc_id").cast("long"), "hashes").mapInArrow(run, "doc_id long, keys array<long>")
 
 
 def size_blocks(percent: int) -> Column:
@@ -98,25 +116,6 @@ def size_blocks(percent: int) -> Column:
     return F.sequence(block(n), last)
 
 
-def packed_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's set as sorted 40-bit hashes, which compare like the full ones and take less room."""
-
-    def make():
-        def pack(texts):
-            for s in shingle_sets([t.encode() for t in texts], width):
-                yield len(s), (s >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PACKED].tobytes()
-        return pack
-
-    return map_texts(docs, make, "size long, hashes binary")
-
-
-def unpack(data: bytes) -> np.ndarray:
-    raw = np.frombuffer(data, np.uint8).reshape(-1, PACKED)
-    out = np.zeros((len(raw), 8), np.uint8)
-    out[:, :PACKED] = raw
-    return out.reshape(-1).view("<u8")
-
-
 class Group:
     """Sets of one block, an index over them, and which of their components have met."""
 
@@ -150,11 +149,12 @@ class Group:
                 yield self.rows[k][0]
 
 
-def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int, partitions: int) -> DataFrame:
+def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int, space: Workspace, name: str) -> DataFrame:
     """Links between ``known`` and ``probes`` (``lead``, ``doc_id``) of the same ``lead``.
 
     ``sets`` holds ``doc_id``, ``component``, ``size`` and ``hashes``. Both sides are dealt to blocks, and each pair of
-    blocks is one unit of work. A link is left out where links found before imply it.
+    blocks is one unit of work. A link is left out where links found before imply it. Who meets whom is written first, so
+    that Spark knows how few sets a small comparison needs.
     """
     blocks = lambda df, name: df.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     plan = blocks(known, "across").join(blocks(probes, "down"), "lead")
@@ -178,9 +178,10 @@ def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int,
                     found += [(key, other) for other in group.links(component, size, unpack(hashes), percent)]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    together = left.unionByName(right).join(sets, "doc_id").select(
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = space.write(left.unionByName(right), f"{name}-dealt").join(sets, "doc_id").select(
         "lead", "i", "j", "side", "doc_id", "component", "size", "hashes").repartition(partitions, "lead", "i", "j")
-    return together.sortWithinPartitions("lead", "i", "j", "side").mapInArrow(run, "a long, b long")
+    return space.write(together.sortWithinPartitions("lead", "i", "j", "side").mapInArrow(run, "a long, b long"), name)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 50_000) -> DataFrame:
@@ -194,9 +195,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     """
     if percent < 75:
         raise ValueError("sets must share at least three quarters")
-    spark = docs.sparkSession
-    space = Workspace(spark, name="similar-sets")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    space = Workspace(docs.sparkSession, name="similar-sets")
     prints = space.write(fingerprints(docs, width), "fingerprints")
     top = (prints.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.count").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(most_frequent).collect())
@@ -206,7 +205,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
                           .agg(F.min("doc_id").alias("first_id")), "classes")
 
     firsts = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
-    listed = list_keys(docs, width, percent, frequent).join(firsts, "doc_id").select(
+    sets = space.write(packed_sets(docs, width, frequent), "sets")
+    listed = list_keys(sets, percent).join(firsts, "doc_id").select(
         "doc_id", "n_shingles", F.posexplode("keys").alias("position", "key"))
     common = listed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
     blocks = common.select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
@@ -217,7 +217,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     leaders = shared.join(support, "doc_id").groupBy("key").agg(F.max(F.struct("support", "doc_id")).alias("lead"))
     near = space.write(shared.join(leaders, "key").select("lead", "doc_id").distinct(), "near")
 
-    sets = space.write(packed_sets(docs.join(support.select("doc_id"), "doc_id", "left_semi"), width), "sets")
     alone = sets.withColumn("component", F.col("doc_id"))
     near = near.select("lead.support", F.col("lead.doc_id").alias("lead"), "doc_id")
     best = near.groupBy("doc_id").agg(F.max(F.struct("support", "lead")).alias("best")).select("best.lead", "doc_id")
@@ -226,7 +225,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     def led(pairs: DataFrame, name: str) -> DataFrame:
         """Links between sets and their leaders."""
         heads = pairs.select("lead", F.col("lead").alias("doc_id")).distinct()
-        return space.write(compare(heads, pairs.filter("lead <> doc_id"), alone, percent, partitions), name)
+        return compare(heads, pairs.filter("lead <> doc_id"), alone, percent, space, name)
 
     def unsettled(known: DataFrame) -> DataFrame:
         """Sets apart from their leader's component."""
@@ -242,7 +241,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     grouped = alone.drop("component").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     apart = space.write(unsettled(known), "apart")
-    more = compare(near.join(apart.select("lead").distinct(), "lead"), apart, grouped, percent, partitions)
+    more = compare(near.join(apart.select("lead").distinct(), "lead"), apart, grouped, percent, space, "linked-apart")
     known = components(links.unionByName(more), space, "all")
 
     first = classes.join(known.withColumnRenamed("node", "first_id"), "first_id", "left").select(
