@@ -184,22 +184,23 @@ def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int,
     return space.write(together.sortWithinPartitions("lead", "i", "j", "side").mapInArrow(run, "a long, b long"), name)
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 50_000) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) for every document.
 
     Words are runs without ASCII white space, with A-Z lower-cased. A set holds the distinct runs of ``width`` words, or
     the whole sequence of a shorter text. Two documents are linked if their sets share at least ``percent`` (75 or more)
     hundredths of their union. Texts without words, null ones included, are linked with nothing. Repeated rows are equal
     sets, rows with a null id have no component of their own, an empty table gives an empty result and other columns are
-    ignored. The ``most_frequent`` shingles only shape the order, never the result.
+    ignored. The ``most_frequent`` shingles (8 bytes each in every task) only shape the order, never the result; if more are
+    frequent, lists grow longer.
     """
     if percent < 75:
         raise ValueError("sets must share at least three quarters")
     space = Workspace(docs.sparkSession, name="similar-sets")
     prints = space.write(fingerprints(docs, width), "fingerprints")
     top = (prints.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.count").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(most_frequent).collect())
-    frequent = np.sort(np.array([r["shingle"] for r in top], np.int64).view(np.uint64))
+           .orderBy(F.desc("n"), "shingle").limit(most_frequent).select("shingle").toArrow())
+    frequent = np.sort(top.column(0).to_numpy().view(np.uint64))
     prints = prints.drop("frequent")
     classes = space.write(prints.filter("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2", "n_shingles")
                           .agg(F.min("doc_id").alias("first_id")), "classes")
