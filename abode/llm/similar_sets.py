@@ -184,6 +184,21 @@ def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int,
     return space.write(together.sortWithinPartitions("lead", "i", "j", "side").mapInArrow(run, "a long, b long"), name)
 
 
+def can_link(pairs: DataFrame, keys: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``lead``, ``doc_id``) that may share enough, by how many keys they have in common.
+
+    What two sets share beyond these keys lies behind the listed part of the set whose part ends first.
+    """
+    of = lambda c: sizes.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"))
+    lead_keys = keys.select(F.col("doc_id").alias("lead"), "key")
+    both = pairs.join(keys, "doc_id").join(lead_keys, ["lead", "key"]).groupBy("lead", "doc_id").agg(F.count("*").alias("shared"))
+    behind = lambda c: F.col(c) - F.floor(F.col(c) * (100 - percent) / 100) - 1
+    most = F.col("shared") + F.greatest(behind("lead_size"), behind("doc_id_size"))
+    most = F.least(most, "lead_size", "doc_id_size")
+    return pairs.join(both, ["lead", "doc_id"]).join(of("lead"), "lead").join(of("doc_id"), "doc_id").filter(
+        100 * most >= percent * (F.col("lead_size") + F.col("doc_id_size") - most)).select("lead", "doc_id")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) for every document.
 
@@ -210,8 +225,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     listed = list_keys(sets, percent).join(firsts, "doc_id").select(
         "doc_id", "n_shingles", F.posexplode("keys").alias("position", "key"))
     common = listed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
-    blocks = common.select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
-    blocks = space.write(blocks.select("doc_id", F.struct("key", "block").alias("key")), "blocks")
+    blocks = common.select("doc_id", "key", F.posexplode(size_blocks(percent)).alias("step", "block"))
+    blocks = space.write(blocks.select("doc_id", F.struct("key", "block").alias("key"), (F.col("step") == 0).alias("home")), "blocks")
+    keys = blocks.filter("home").select("doc_id", "key.key")
+    blocks = blocks.drop("home")
     lists = blocks.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = space.write(blocks.join(lists, "key"), "shared")
     support = shared.groupBy("doc_id").agg(F.sum("n").alias("support"))
@@ -236,7 +253,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
 
     # Most sets are linked with their best leader, which settles their other leaders of the same component.
     links = led(best, "linked-best")
-    links = links.unionByName(led(space.write(unsettled(components(links, space, "best")), "open"), "linked"))
+    open_ = space.write(unsettled(components(links, space, "best")), "open")
+    links = links.unionByName(led(can_link(open_, keys, firsts, percent), "linked"))
     known = components(links, space, "first")
 
     grouped = alone.drop("component").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
