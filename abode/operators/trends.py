@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abode.config import FIRST_MONTH, LAST_MONTH, MISSING_LABEL
-from abode.operators.quantiles import group_quantiles, join_by_keys
+from abode.functions.text import strip_ws
+from abode.operators.quantiles import Median, group_quantiles, grouped_metrics, join_by_keys
 
 
 def month_number(month: str) -> int:
@@ -95,3 +96,64 @@ def district_price_trend(engineered: DataFrame) -> DataFrame:
         *district, month_text(F.col("month")).alias("year_month"), F.col("row_count").alias("sales_count"), "median_close_price",
         "median_price_per_sqft", "median_days_on_market", change_pct("median_close_price", district).alias("price_change_pct"),
         change_pct("row_count", district).alias("sales_change_pct"))
+
+
+def time_to_contract(listings: DataFrame, observed_until: str) -> DataFrame:
+    """How fast homes go under contract per county, counting listings that left unsold or are still for sale.
+
+    A product-limit estimate: ``share_unsold`` multiplies 1 - contracts / at_risk over all days up to ``days``. Listings are
+    counted per county and number of days first, so the running sums see at most one row for each day.
+    """
+    end, start = F.lit(observed_until).cast("date"), F.col("ListingContractDate")
+    status, contract = F.coalesce("MlsStatus", F.lit("")), F.col("PurchaseContractDate")
+    active = status == "Active"
+    undated = status.isin("Closed", "Pending", "ActiveUnderContract") & contract.isNull()
+    left = F.when(active, end).otherwise(F.coalesce(contract, "ContractStatusChangeDate", end))
+    under_contract = ~active & contract.isNotNull() & (contract <= end)
+    days = F.datediff(F.least(left, end), start)
+    counts = listings.where(~undated).select(F.coalesce("CountyOrParish", F.lit(MISSING_LABEL)).alias("CountyOrParish"),
+                                             days.alias("days"), under_contract.alias("sold")).where("days >= 0").groupBy(
+        "CountyOrParish", "days").agg(F.count("*").alias("ended"), F.count_if("sold").alias("contracts"))
+    county = Window.partitionBy("CountyOrParish")
+    later, earlier = county.orderBy(F.desc("days")), county.orderBy("days")
+    rows = counts.withColumn("at_risk", F.sum("ended").over(later)).where("contracts > 0")
+    # A product as the exponential of summed logarithms; once nobody is left unsold it stays 0.
+    left_over = 1 - F.col("contracts") / F.col("at_risk")
+    none = F.max((F.col("contracts") == F.col("at_risk")).cast("int")).over(earlier) == 1
+    share = F.when(none, 0.0).otherwise(F.exp(F.sum(F.ln(left_over)).over(earlier)))
+    return rows.select("CountyOrParish", F.col("days").cast("int"), "at_risk", "contracts", share.alias("share_unsold"))
+
+
+def payment_change_drivers(sales: DataFrame, financed: float = 0.8, payments: int = 360) -> DataFrame:
+    """Monthly payment on the median home sold per county, and how prices and rates changed it over a year, in percent."""
+    sales = sales.where("ClosePrice is not null").select(
+        F.coalesce("CountyOrParish", F.lit(MISSING_LABEL)).alias("CountyOrParish"), month_of(F.col("CloseDate")).alias("month"),
+        "ClosePrice", "rate_30yr_fixed")
+    monthly = grouped_metrics(sales, ["CountyOrParish", "month"], [
+        ("median_close_price", Median(F.col("ClosePrice"))), ("rate_30yr_fixed", F.max("rate_30yr_fixed"))])
+    rate = F.col("rate_30yr_fixed") / 1200
+    per_dollar = F.when(rate == 0, F.lit(1 / payments)).otherwise(rate / (1 - F.pow(1 + rate, F.lit(-payments))))
+    paid = monthly.withColumn("per_dollar", per_dollar).withColumn(
+        "monthly_payment", financed * F.col("median_close_price") * F.col("per_dollar"))
+    change = lambda column: change_pct(column, ["CountyOrParish"])
+    return paid.select("CountyOrParish", month_text(F.col("month")).alias("year_month"), "median_close_price", "rate_30yr_fixed",
+                       "monthly_payment", change("monthly_payment").alias("payment_change_pct"),
+                       change("median_close_price").alias("price_change_pct"), change("per_dollar").alias("rate_change_pct"))
+
+
+def office_market_share(sales: DataFrame) -> DataFrame:
+    """Every office's sides of the sales of a county and year, its share of all sides, and its rank.
+
+    Names are compared in lower case with single spaces. A sale that is recorded twice counts once on each side.
+    """
+    side = lambda column, listing: F.struct(F.lower(F.regexp_replace(strip_ws(column), r"(?U)\s+", " ")).alias("office"),
+                                            F.lit(listing).alias("listing"))
+    sides = sales.where("ListingKey is not null").select(
+        F.coalesce("CountyOrParish", F.lit(MISSING_LABEL)).alias("CountyOrParish"), F.year("CloseDate").alias("close_year"),
+        "ListingKey", F.inline(F.array(side("ListOfficeName", True), side("BuyerOfficeName", False)))).where("office <> ''").distinct()
+    market = ["CountyOrParish", "close_year"]
+    offices = sides.groupBy(*market, "office").agg(F.count_if("listing").alias("list_sides"),
+                                                   F.count_if(~F.col("listing")).alias("buyer_sides"))
+    total, here = F.col("list_sides") + F.col("buyer_sides"), Window.partitionBy(*market)
+    return offices.select(*market, "office", "list_sides", "buyer_sides", (100 * total / F.sum(total).over(here)).alias("share_pct"),
+                          F.rank().over(here.orderBy(total.desc())).alias("office_rank"))

@@ -75,3 +75,21 @@ def feed_extract_vs_landed(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = counts if rows is None else rows.unionByName(counts)
     return reconcile.feed_against_landed(feed.page_record_counts(p.table("feed_pages")),
                                          landed.select_monthly_files(p.landed_files), rows)
+
+
+def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brokerage offices of every county and year, ranked by their share of the sales they took part in."""
+    return trends.office_market_share(_pipeline(spark, data_dir).combined("sold"))
+
+
+def time_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast homes go under contract in each county, as observed at the end of the analysis range."""
+    listings = current_listings(_pipeline(spark, data_dir), "CountyOrParish", "MlsStatus", "ListingContractDate", "PurchaseContractDate")
+    return trends.time_to_contract(listings, "2026-06-30")
+
+
+def payment_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mortgage payment on the typical home sold, and how much of its change came from prices and from rates."""
+    p = _pipeline(spark, data_dir)
+    columns = ["CountyOrParish", "CloseDate", "ClosePrice", "rate_30yr_fixed"]
+    return trends.payment_change_drivers(p.workspace.write(p.cleaned("sold").select(*columns), "payments/sales"))

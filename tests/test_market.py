@@ -152,3 +152,49 @@ def test_feed_and_landed_counts(spark, odd):
         count = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/{table}.parquet").groupBy("source_file").count().collect()}
         assert all(r["landed_rows"] == count.get(files.get(k), 0) for k, r in rows.items() if k[0] == ds)
     assert all(r["difference"] == r["feed_records"] - r["landed_rows"] for r in rows.values())
+
+
+def test_time_to_contract_equals_a_plain_product(spark, odd):
+    rows = market.current_listings(queries._lazy(spark, odd), "CountyOrParish", "MlsStatus", "ListingContractDate",
+                                   "PurchaseContractDate").collect()
+    end, held = dt.date(2026, 6, 30), {}
+    for r in rows:
+        sold = r["PurchaseContractDate"] if r["MlsStatus"] != "Active" else None
+        if r["MlsStatus"] in ("Closed", "Pending", "ActiveUnderContract") and sold is None:
+            continue
+        last = end if r["MlsStatus"] == "Active" else sold or r["ContractStatusChangeDate"] or end
+        days = (min(last, end) - r["ListingContractDate"]).days
+        if days >= 0:
+            held.setdefault(r["CountyOrParish"] or "Missing", []).append((days, sold is not None and sold <= end))
+    want = {}
+    for county, ends in held.items():
+        share = 1.0
+        for days in sorted({d for d, sold in ends if sold}):
+            risk, sold = sum(d >= days for d, _ in ends), sum(e == (days, True) for e in ends)
+            share *= 1 - sold / risk
+            want[county, days] = (risk, sold, pytest.approx(share, abs=1e-12))
+    assert {(r[0], r[1]): tuple(r[2:]) for r in market.time_to_contract(spark, odd).collect()} == want
+
+
+def test_office_shares_ignore_case_spacing_and_repeats(spark):
+    # Made-up offices: one name in three spellings, one sale recorded twice, one office on both sides.
+    day = dt.date(2025, 3, 1)
+    rows = [("1", "A", day, "Oak  Realty", "elm"), ("1", "A", day, "oak realty ", "ELM"), ("2", "A", day, " OAK Realty", "oak realty"),
+            ("3", "A", day, None, "  "), (None, "A", day, "oak realty", "elm"), ("4", None, day, "elm", "fir")]
+    got = sorted(map(tuple, trends.office_market_share(spark.createDataFrame(
+        rows, "ListingKey string, CountyOrParish string, CloseDate date, ListOfficeName string, BuyerOfficeName string")).collect()))
+    assert got == [("A", 2025, "elm", 0, 1, 25.0, 2), ("A", 2025, "oak realty", 2, 1, 75.0, 1),
+                   ("Missing", 2025, "elm", 1, 0, 50.0, 1), ("Missing", 2025, "fir", 0, 1, 50.0, 1)]
+
+
+def test_payment_changes_multiply(spark):
+    # Made-up sales: medians of 200 and 300 thousand a year apart, at 6 and 0 percent.
+    rows = [("A", dt.date(2024, 5, 1), p, 6.0) for p in (1e5, 2e5, 9e5)] + [("A", dt.date(2025, 5, 9), p, 0.0) for p in (2e5, 4e5)]
+    rows += [(None, dt.date(2025, 5, 9), 1e5, 0.0), ("A", dt.date(2025, 5, 9), None, 0.0)]
+    got = {(r[0], r[1]): r for r in trends.payment_change_drivers(spark.createDataFrame(
+        rows, "CountyOrParish string, CloseDate date, ClosePrice double, rate_30yr_fixed double")).collect()}
+    old, new = got["A", "2024-05"], got["A", "2025-05"]
+    assert old["monthly_payment"] == pytest.approx(160_000 * .005 / (1 - 1.005**-360)) and old["payment_change_pct"] is None
+    assert new["monthly_payment"] == pytest.approx(240_000 / 360) and new["price_change_pct"] == pytest.approx(50)
+    assert 1 + new["payment_change_pct"] / 100 == pytest.approx(1.5 * (1 + new["rate_change_pct"] / 100))
+    assert got["Missing", "2025-05"]["price_change_pct"] is None and len(got) == 3
