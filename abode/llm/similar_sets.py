@@ -1,28 +1,34 @@
 """Exact Jaccard similarity join of documents by their word shingles.
 
 All shingles have one order: by hash, with the most frequent ones last. If two sets share at least three quarters of
-their union, two neighbours in the order of the union belong to both sets, and such a pair stands in the first half of
-each set. So the pairs of neighbours in the first half are the keys under which a set is listed. All of them are needed: in
-a large group of edited copies the shared shingles are frequent, and those of each copy's own edits come before them.
+their union, the first shingle that they have in common stands in the first quarter of each set (one more, to be exact). So a
+set is listed under the shingles of its first quarter.
+
+A list is divided into blocks by the sizes of its sets, each a third wider than the one before. A set stands in the block of
+its own size. Its position in the list, the number of shingles before the common one, bounds how much it can share with
+larger sets. It also stands in the next block only if that bound reaches so far; otherwise that block is skipped.
 
 The lists are long where documents are near copies of each other. Most of their comparisons are skipped by what is known
 of similar sets:
 
 * Equal sets are one class with one representative.
-* Each list is led by the set that shares most keys with others, and its sets are first compared with the leader alone.
-  Linked sets form components, within which all answers follow.
+* Each block is led by the set that shares most keys with others, and its sets are first compared with the leader alone,
+  beginning with the best of a set's leaders. Linked sets form components, within which all answers follow.
 * Only sets apart from their leader's component are then compared with all sets that have this leader. Any two sets of a
-  list have a leader in common, so no pair is missed. A link to a component answers for all its members.
+  block have a leader in common, so no pair is missed. A link to a component answers for all its members.
+
+Many texts share a passage but are not similar. So sets meet as small bitmaps first, which bound what two sets can have in
+common, and only those that may be linked are sent whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
@@ -33,8 +39,8 @@ from abode.plans.workspace import Workspace
 
 #: Hashes among which repeated shingles are looked for, and repeats there that make one worth reporting.
 SCAN, REPEATS = 4_000_000, 3
-#: Sets in a block; those of a leader with more are dealt to several tasks.
-BLOCK = 500
+#: Sets in a block, whole or as bitmaps; those of a leader with more are dealt to several tasks.
+BLOCK, MAP_BLOCK = 500, 4000
 PACKED = 5
 
 
@@ -67,28 +73,15 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, f1 long, f2 long, frequent array<struct<shingle: long, count: long>>")
 
 
-def list_keys(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
-    """The keys under which each document's set is listed."""
+def packed_sets(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
+    """Each document's set in the order of all shingles, as 40-bit hashes: they compare like full ones and take less room."""
 
     def make():
-        def keys(texts):
+        def pack(texts):
             for s in shingle_sets([t.encode() for t in texts], width):
                 if len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     s = np.concatenate([s[~late], s[late]])
-                s = s[:len(s) // 2 + 2]
-                yield (mix(s[:-1] * np.uint64(3) + s[1:]).view(np.int64).tolist(),)
-        return keys
-
-    return map_texts(docs, make, "keys array<long>")
-
-
-def packed_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's set as sorted 40-bit hashes, which compare like the full ones and take less room."""
-
-    def make():
-        def pack(texts):
-            for s in shingle_sets([t.encode() for t in texts], width):
                 yield len(s), (s >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PACKED].tobytes()
         return pack
 
@@ -102,6 +95,30 @@ def unpack(data: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
+def list_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles under which each set is listed, in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [unpack(s[:PACKED * (len(s) // PACKED * (100 - percent) // 100 + 1)]).view("<i8") for s in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "keys"])
+
+    return sets.select(F.col("doc_id").cast("long"), "hashes").mapInArrow(run, "doc_id long, keys array<long>")
+
+
+def size_blocks(percent: int) -> Column:
+    """The blocks of a list in which a set of ``n_shingles`` stands, by the ``position`` of the shingle in it.
+
+    If that shingle is the first one shared with a set of m, they share at most n - position of n + m - shared.
+    """
+    n, share = F.col("n_shingles"), percent / 100
+    block = lambda size: F.floor(F.log(size.cast("double")) / max(-math.log(share), 1e-6))
+    reach = (n - F.col("position")) * (1 + share) / share - n
+    # A little more than the bound, so that rounding never hides a block.
+    last = F.least(block(n) + 1, block(F.greatest(reach * 1.000001 + 0.001, n)))
+    return F.sequence(block(n), last)
+
+
 class Group:
     """Sets of one block, an index over them, and which of their components have met."""
 
@@ -135,13 +152,72 @@ class Group:
                 yield self.rows[k][0]
 
 
-def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int, partitions: int) -> DataFrame:
-    """Links between ``known`` and ``probes`` (``lead``, ``doc_id``) of the same ``lead``.
+def bitmaps(sets: DataFrame) -> DataFrame:
+    """A bitmap of every set, with two to four bits for each of its shingles: the size is a power of two."""
 
-    ``sets`` holds ``doc_id``, ``component``, ``size`` and ``hashes``. Both sides are dealt to blocks, and each pair of
-    blocks is one unit of work. A link is left out where links found before imply it.
-    """
-    blocks = lambda df, name: df.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = []
+            for hashes in batch.column(2).to_pylist():
+                bits = np.zeros(max(64, 1 << (2 * len(hashes) // PACKED - 1).bit_length()), np.uint8)
+                bits[unpack(hashes) & np.uint64(len(bits) - 1)] = 1
+                maps.append(np.packbits(bits, bitorder="little").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(maps, pa.binary())],
+                                             names=["doc_id", "size", "hashes"])
+
+    return sets.select(F.col("doc_id").cast("long"), F.col("size").cast("long"), "hashes").mapInArrow(
+        run, "doc_id long, size long, hashes binary")
+
+
+def halved(maps: np.ndarray) -> np.ndarray:
+    """The bitmaps that the same sets have at half the size."""
+    middle = maps.shape[-1] // 2
+    return maps[..., :middle] | maps[..., middle:]
+
+
+class Sieve:
+    """Bitmaps of the sets of one block, and which of these sets may be linked with one that was asked about."""
+
+    def __init__(self):
+        self.rows, self.by_width, self.open = [], None, set()
+
+    def may_link(self, component: int, size: int, data: bytes, percent: int) -> bool:
+        """Whether a set of another component may be similar.
+
+        A set lacks at least as many shingles of the other as the other has bits that it has not.
+        """
+        if self.by_width is None:
+            self.by_width = {}
+            for width in {len(r[3]) for r in self.rows}:
+                mine = [r for r in self.rows if len(r[3]) == width]
+                maps = np.frombuffer(b"".join(r[3] for r in mine), "<u8").reshape(len(mine), -1)
+                self.by_width[width] = (*(np.array([r[k] for r in mine]) for k in range(3)), maps)
+        found = False
+        # Sets that are linked differ in size by a third at most, so their bitmaps by a factor of two.
+        for width in (len(data) // 2, len(data), 2 * len(data)):
+            if width not in self.by_width:
+                continue
+            ids, components, sizes, maps = self.by_width[width]
+            own = np.frombuffer(data, "<u8")
+            near = np.flatnonzero((components != component) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+            if not len(near):
+                continue
+            maps, sizes = maps[near], sizes[near]
+            if width < len(data):
+                own = halved(own)
+            elif width > len(data):
+                maps = halved(maps)
+            lacking = lambda a, b: np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64)
+            most = np.minimum(size - lacking(own, maps), sizes - lacking(maps, own))
+            near = near[100 * most >= percent * (sizes + size - most)]
+            self.open.update(ids[near].tolist())
+            found = found or len(near) > 0
+        return found
+
+
+def dealt(known: DataFrame, probes: DataFrame, size: int) -> DataFrame:
+    """Both sides of each ``lead``, dealt to blocks of ``size`` sets; each pair of blocks (``i``, ``j``) is one unit of work."""
+    blocks = lambda df, name: df.groupBy("lead").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     plan = blocks(known, "across").join(blocks(probes, "down"), "lead")
     part = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -149,6 +225,45 @@ def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int,
                                            F.lit(0).alias("side"), "doc_id")
     right = probes.join(plan, "lead").select("lead", every("across").alias("i"), part("down").alias("j"),
                                              F.lit(1).alias("side"), "doc_id")
+    return left.unionByName(right)
+
+
+def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, maps: DataFrame, belongs: DataFrame | None,
+            percent: int, space: Workspace, name: str) -> DataFrame:
+    """Links between ``known`` and ``probes`` (``lead``, ``doc_id``) of the same ``lead``.
+
+    ``sets`` and ``maps`` hold ``doc_id``, ``size`` and ``hashes``; ``belongs`` holds the components known so far. Sets
+    meet as bitmaps first, and only those that may be linked are sent whole. A link is left out where links found before imply
+    it. Who meets whom is written first, so that Spark knows how few sets a small comparison needs.
+    """
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def together(known: DataFrame, probes: DataFrame, size: int, table: DataFrame, step: str) -> DataFrame:
+        rows = space.write(dealt(known, probes, size), f"{name}-{step}").join(table, "doc_id")
+        if belongs is None:
+            rows = rows.withColumn("component", F.col("doc_id"))
+        else:
+            rows = rows.join(belongs.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+                "component", F.coalesce("component", "doc_id"))
+        rows = rows.select("lead", "i", "j", "side", "doc_id", "component", "size", "hashes")
+        return rows.repartition(partitions, "lead", "i", "j").sortWithinPartitions("lead", "i", "j", "side")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, sieve = None, Sieve()
+        named = lambda found: pa.RecordBatch.from_arrays(
+            [pa.array([f[k] for f in found], pa.int64()) for k in range(3)], names=["lead", "side", "doc_id"])
+        for batch in batches:
+            found = []
+            for *block, side, key, component, size, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != block:
+                    found += [(at[0], 0, k) for k in sieve.open]
+                    at, sieve = block, Sieve()
+                if side == 0:
+                    sieve.rows.append((key, component, size, data))
+                elif sieve.may_link(component, size, data, percent):
+                    found.append((block[0], 1, key))
+            yield named(found)
+        yield named([(at[0], 0, k) for k in sieve.open])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, group = None, Group()
@@ -163,54 +278,71 @@ def compare(known: DataFrame, probes: DataFrame, sets: DataFrame, percent: int,
                     found += [(key, other) for other in group.links(component, size, unpack(hashes), percent)]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    together = left.unionByName(right).join(sets, "doc_id").select(
-        "lead", "i", "j", "side", "doc_id", "component", "size", "hashes").repartition(partitions, "lead", "i", "j")
-    return together.sortWithinPartitions("lead", "i", "j", "side").mapInArrow(run, "a long, b long")
+    sifted = together(known, probes, MAP_BLOCK, maps, "mapped").mapInArrow(sift, "lead long, side long, doc_id long")
+    sifted = space.write(sifted.distinct(), f"{name}-sifted")
+    of = lambda side: sifted.filter(F.col("side") == side).select("lead", "doc_id")
+    return space.write(together(of(0), of(1), BLOCK, sets, "dealt").mapInArrow(run, "a long, b long"), name)
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 50_000) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_frequent: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) for every document.
 
     Words are runs without ASCII white space, with A-Z lower-cased. A set holds the distinct runs of ``width`` words, or
     the whole sequence of a shorter text. Two documents are linked if their sets share at least ``percent`` (75 or more)
     hundredths of their union. Texts without words, null ones included, are linked with nothing. Repeated rows are equal
     sets, rows with a null id have no component of their own, an empty table gives an empty result and other columns are
-    ignored. The ``most_frequent`` shingles only shape the order, never the result.
+    ignored. The ``most_frequent`` shingles (8 bytes each in every task) only shape the order, never the result; if more are
+    frequent, lists grow longer.
     """
     if percent < 75:
-        raise ValueError("sets that share less than three quarters may have no neighbours in common")
-    spark = docs.sparkSession
-    space = Workspace(spark, name="similar-sets")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        raise ValueError("sets must share at least three quarters")
+    space = Workspace(docs.sparkSession, name="similar-sets")
     prints = space.write(fingerprints(docs, width), "fingerprints")
     top = (prints.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.count").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(most_frequent).collect())
-    frequent = np.sort(np.array([r["shingle"] for r in top], np.int64).view(np.uint64))
+           .orderBy(F.desc("n"), "shingle").limit(most_frequent).select("shingle").toArrow())
+    frequent = np.sort(top.column(0).to_numpy().view(np.uint64))
     prints = prints.drop("frequent")
     classes = space.write(prints.filter("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2", "n_shingles")
                           .agg(F.min("doc_id").alias("first_id")), "classes")
 
-    listed = list_keys(docs, width, frequent).join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-    listed = space.write(listed.select("doc_id", F.explode("keys").alias("key")), "listed")
-    lists = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = space.write(listed.join(lists, "key"), "shared")
+    firsts = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
+    sets = space.write(packed_sets(docs, width, frequent), "sets")
+    listed = list_keys(sets, percent).join(firsts, "doc_id").select(
+        "doc_id", "n_shingles", F.posexplode("keys").alias("position", "key"))
+    common = listed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+    blocks = common.select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
+    blocks = space.write(blocks.select("doc_id", F.struct("key", "block").alias("key")), "blocks")
+    lists = blocks.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = space.write(blocks.join(lists, "key"), "shared")
     support = shared.groupBy("doc_id").agg(F.sum("n").alias("support"))
     leaders = shared.join(support, "doc_id").groupBy("key").agg(F.max(F.struct("support", "doc_id")).alias("lead"))
-    near = space.write(shared.join(leaders, "key").select(F.col("lead.doc_id").alias("lead"), "doc_id").distinct(), "near")
-
-    sets = space.write(packed_sets(docs.join(support.select("doc_id"), "doc_id", "left_semi"), width), "sets")
-    alone = sets.withColumn("component", F.col("doc_id"))
-    heads = near.select("lead", F.col("lead").alias("doc_id")).distinct()
-    links = space.write(compare(heads, near.filter("lead <> doc_id"), alone, percent, partitions), "links")
+    near = space.write(shared.join(leaders, "key").select("lead", "doc_id").distinct(), "near")
+
+    maps = space.write(bitmaps(sets), "bitmaps")
+    near = near.select("lead.support", F.col("lead.doc_id").alias("lead"), "doc_id")
+    best = near.groupBy("doc_id").agg(F.max(F.struct("support", "lead")).alias("best")).select("best.lead", "doc_id")
+    near = near.drop("support")
+
+    def led(pairs: DataFrame, name: str) -> DataFrame:
+        """Links between sets and their leaders."""
+        heads = pairs.select("lead", F.col("lead").alias("doc_id")).distinct()
+        return compare(heads, pairs.filter("lead <> doc_id"), sets, maps, None, percent, space, name)
+
+    def unsettled(known: DataFrame) -> DataFrame:
+        """Sets apart from their leader's component."""
+        of = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+        return near.join(of("lead"), "lead", "left").join(of("doc_id"), "doc_id", "left").filter(
+            F.coalesce("lead_component", "lead") != F.coalesce("doc_id_component", "doc_id")).select("lead", "doc_id")
+
+    # Most sets are linked with their best leader, which settles their other leaders of the same component.
+    links = led(best, "linked-best")
+    open_ = space.write(unsettled(components(links, space, "best")), "open")
+    links = links.unionByName(led(open_, "linked"))
     known = components(links, space, "first")
 
-    grouped = alone.drop("component").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    of = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
-    apart = near.join(of("lead"), "lead", "left").join(of("doc_id"), "doc_id", "left").filter(
-        F.coalesce("lead_component", "lead") != F.coalesce("doc_id_component", "doc_id")).select("lead", "doc_id")
-    apart = space.write(apart, "apart")
-    more = compare(near.join(apart.select("lead").distinct(), "lead"), apart, grouped, percent, partitions)
+    apart = space.write(unsettled(known), "apart")
+    more = compare(near.join(apart.select("lead").distinct(), "lead"), apart, sets, maps, known, percent, space,
+                   "linked-apart")
     known = components(links.unionByName(more), space, "all")
 
     first = classes.join(known.withColumnRenamed("node", "first_id"), "first_id", "left").select(
