@@ -309,14 +309,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, most_f
     sets = space.write(packed_sets(docs, width, frequent), "sets")
     listed = list_keys(sets, percent).join(firsts, "doc_id").select(
         "doc_id", "n_shingles", F.posexplode("keys").alias("position", "key"))
+    # Blocks of a list stay where the list is, so both counts take one shuffle.
     common = listed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
     blocks = common.select("doc_id", "key", F.explode(size_blocks(percent)).alias("block"))
-    blocks = space.write(blocks.select("doc_id", F.struct("key", "block").alias("key")), "blocks")
-    lists = blocks.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = space.write(blocks.join(lists, "key"), "shared")
+    blocks = blocks.withColumn("n", F.count("*").over(Window.partitionBy("key", "block"))).filter("n > 1")
+    shared = space.write(blocks, "shared")
     support = shared.groupBy("doc_id").agg(F.sum("n").alias("support"))
-    leaders = shared.join(support, "doc_id").groupBy("key").agg(F.max(F.struct("support", "doc_id")).alias("lead"))
-    near = space.write(shared.join(leaders, "key").select("lead", "doc_id").distinct(), "near")
+    lead = F.max(F.struct("support", "doc_id")).over(Window.partitionBy("key", "block"))
+    near = shared.join(support, "doc_id").select(lead.alias("lead"), "doc_id")
+    near = space.write(near.distinct(), "near")
 
     maps = space.write(bitmaps(sets), "bitmaps")
     near = near.select("lead.support", F.col("lead.doc_id").alias("lead"), "doc_id")
