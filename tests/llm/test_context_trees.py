@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ def words_of(text):
     return [*(text or "").encode().lower().split(), b"\n"]
 
 
-def bits(word):
-    """(context, nearest byte first; decision; bit) of every binary decision in a word."""
-    data = word if word == b"\n" else word + b" "
-    for k, byte in enumerate(data):
-        context = (b" " + data[:k])[-DEPTH:][::-1].ljust(DEPTH, b"\0")
+def bits(text):
+    """(context, nearest byte first; decision; bit) of every binary decision in a text."""
+    data = b" " + b" ".join(words_of(text))
+    for k, byte in enumerate(data[1:], 1):
+        context = data[max(0, k - DEPTH):k][::-1].ljust(DEPTH, b"\0")
         for step in range(8):
             yield context, (byte | 256) >> (8 - step), byte >> (7 - step) & 1
 
@@ -30,12 +31,15 @@ def bits(word):
 def plain_scores(rows, learn):
     learned = Counter(w for i, text, _ in rows if learn(i) for w in words_of(text))
     counts, below = {}, {}
-    for word in {w for _, text, _ in rows for w in words_of(text)}:
-        for context, decision, bit in bits(word):
-            for d in range(DEPTH + 1):
-                counts.setdefault((context[:d], decision), [0, 0])[bit] += learned[word]
-                if d:
-                    below.setdefault((context[:d - 1], decision), set()).add((context[:d], decision))
+    times = Counter()
+    for i, text, _ in rows:
+        for b, n in Counter(bits(text)).items():
+            times[b] += n * learn(i)
+    for (context, decision, bit), n in times.items():
+        for d in range(DEPTH + 1):
+            counts.setdefault((context[:d], decision), [0, 0])[bit] += n
+            if d:
+                below.setdefault((context[:d - 1], decision), set()).add((context[:d], decision))
 
     def estimate(a, b):
         return math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
@@ -48,6 +52,7 @@ def plain_scores(rows, learn):
             own = max(own, rest) + math.log1p(math.exp(-abs(own - rest))) - math.log(2)
         weights[node] = own
 
+    @cache
     def chance(context, decision, bit, d=0):
         node = context[:d], decision
         a, b = counts[node]
@@ -62,7 +67,7 @@ def plain_scores(rows, learn):
         tokens = words_of(text)
         yield (i, learn(i), len(tokens), sum(learned[w] > 0 for w in tokens), total,
                sum(math.log10((learned[w] + 1) / (total + kinds + 1)) for w in tokens),
-               sum(math.log10(chance(*b)) for w in tokens for b in bits(w)))
+               sum(math.log10(chance(*b)) for b in bits(text)))
 
 
 # Made-up words of few letters share contexts; odd rows are null, empty, without words, repeated, long and beyond ASCII.
@@ -97,3 +102,14 @@ def test_held_out_texts_are_told_from_scrambled_ones(spark):
     rows = score_documents(spark.createDataFrame(texts + mixed, SCHEMA), F.col("doc_id") < 50).filter("not learned").collect()
     plain, scrambled = ([r["bits_per_byte"] for r in rows if (r["doc_id"] >= 100) == m] for m in (False, True))
     assert max(plain) < 2 < 3 < min(scrambled)
+
+
+def test_words_are_told_by_the_words_before_them(spark):
+    # Made-up texts in which one word always follows another; the last two hold the same words in other orders.
+    draw = random.Random(3)
+    pairs = ["ab cd", "ef gh", "ij kl", "mn op"]
+    texts = [(k, " ".join(draw.choices(pairs, k=30)), "") for k in range(40)]
+    asked = [(50, " ".join(pairs * 5), ""), (51, " ".join(" ".join(reversed(p.split())) for p in pairs * 5), "")]
+    found = score_documents(spark.createDataFrame(texts + asked, SCHEMA), F.col("doc_id") < 50).filter("not learned").collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score[50] > score[51] / 3
