@@ -1,88 +1,97 @@
 """Landed pages of the listing feed: flatten, type and check against the request window.
 
 Spark's JSON reader rewrites numbers (62600000.0 becomes 6.26E7), but a record
-must keep each number's literal text, so pages are decoded by a vectorized
-pandas UDF that asks Python's json module for the literal text of every number.
-The flattening, typing and checks after it are Spark expressions.
+must keep each number's literal text, so pages are decoded by Python's json
+module, asked for the literal text of every number. A task decodes a few pages at
+a time, so its memory doesn't grow with the pages that it reads. The typing and
+checks after it are Spark expressions.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from abode.config import FEED_DATE_FIELDS, FEED_FIELDS, FEED_NUMBER_FIELDS, FEED_TEXT_FIELDS
 from abode.functions.parse import parse_feed_date, parse_number
 
-RECORD_TYPE = ArrayType(StructType([StructField(f, StringType()) for f in FEED_FIELDS]))
+#: Pages decoded at once.
+PAGES = 32
 
 
-def _page_records_udf():
-    """Build the page-decoding pandas UDF; its helpers are local so it ships by value to workers."""
-    fields = tuple(FEED_FIELDS)
+def as_text(value) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return json.dumps(value, separators=(",", ":"))
 
-    def as_text(value):
-        if value is None or isinstance(value, str):
-            return value
-        if isinstance(value, bool):
-            return "true" if value else "false"
-        return json.dumps(value, separators=(",", ":"))
 
-    def records(body):
-        if body is None:
-            return None
-        try:
-            page = json.loads(body, parse_float=str, parse_int=str)
-        except ValueError:
-            return None
-        if not isinstance(page, dict) or not isinstance(page.get("value"), list):
-            return None
-        out = []
-        for item in page["value"]:
-            item = item if isinstance(item, dict) else {}
-            out.append({f: as_text(item.get(f)) for f in fields})
-        return out
+def page_values(body: str | None) -> list:
+    """The elements of a page's ``value`` array; none for other pages."""
+    try:
+        page = json.loads(body or "", parse_float=str, parse_int=str)
+    except ValueError:
+        return []
+    return page["value"] if isinstance(page, dict) and isinstance(page.get("value"), list) else []
 
-    def decode(body: pd.Series) -> pd.Series:
-        return body.map(records)
 
-    return F.pandas_udf(decode, RECORD_TYPE)
+def record_rows(body: str | None) -> Iterator[tuple]:
+    """Number and text fields of every record of a page."""
+    for number, item in enumerate(page_values(body), 1):
+        item = item if isinstance(item, dict) else {}
+        yield number, *(as_text(item.get(f)) for f in FEED_FIELDS)
 
 
-def page_records(body):
-    """The page's ``value`` records as text fields; null for pages without a ``value`` array."""
-    return _page_records_udf()(body)
+def decode_batches(batches: Iterable[pa.RecordBatch], schema: pa.Schema, rows_of: Callable) -> Iterator[pa.RecordBatch]:
+    """The rows that ``rows_of`` makes of each body (the last column), beside the page's other columns."""
+    for batch in batches:
+        kept = batch.num_columns - 1
+        for at in range(0, batch.num_rows, PAGES):
+            part = batch.slice(at, PAGES)
+            made = [list(rows_of(body)) for body in part.column(kept).to_pylist()]
+            page = pa.array(np.repeat(np.arange(len(made)), [len(rows) for rows in made]))
+            values = list(zip(*(row for rows in made for row in rows))) or [()] * (len(schema) - kept)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(k).take(page).cast(schema.field(k).type) for k in range(kept)),
+                 *(pa.array(v, f.type) for v, f in zip(values, list(schema)[kept:]))], schema=schema)
+
+
+def decoded_pages(feed_pages: DataFrame, columns: list[str], rows_of: Callable, fields: list[T.StructField]) -> DataFrame:
+    """``columns`` of every distinct page with each of the rows (``fields``) that ``rows_of`` makes of its body."""
+    pages = feed_pages.dropDuplicates(["page_id"]).select(*columns, "body")
+    schema = T.StructType([*pages.schema.fields[:-1], *fields])
+    arrow = to_arrow_schema(schema)
+    return pages.mapInArrow(lambda batches: decode_batches(batches, arrow, rows_of), schema)
 
 
 def feed_extract(feed_pages: DataFrame) -> DataFrame:
     """One text row per record of each distinct page, on the requested field list."""
-    pages = feed_pages.dropDuplicates(["page_id"])
-    return (pages
-            .select("page_id", "dataset", "window_start", page_records("body").alias("records"))
-            .select("page_id", "dataset", "window_start",
-                    F.posexplode("records").alias("pos", "rec"))
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("record_no"), "dataset",
-                    "window_start", *[F.col("rec")[f].alias(f) for f in FEED_FIELDS]))
+    fields = [T.StructField("record_no", T.IntegerType()), *(T.StructField(f, T.StringType()) for f in FEED_FIELDS)]
+    return decoded_pages(feed_pages, ["page_id", "dataset", "window_start"], record_rows, fields).select(
+        "page_id", "record_no", "dataset", "window_start", *FEED_FIELDS)
+
+
+def _counted(feed_pages: DataFrame, *columns: str) -> DataFrame:
+    return decoded_pages(feed_pages, ["page_id", "dataset", "window_start", *columns], lambda body: [(len(page_values(body)),)],
+                         [T.StructField("records", T.IntegerType())])
 
 
 def pages_without_records(feed_pages: DataFrame) -> DataFrame:
     """Distinct pages that yield no record (error bodies, no value array, empty arrays)."""
-    pages = feed_pages.dropDuplicates(["page_id"])
-    recs = page_records("body")
-    return (pages.select("page_id", "dataset", "window_start", "page_no", "status_code",
-                         F.coalesce(F.size(recs), F.lit(0)).alias("n"))
-            .where(F.col("n") <= 0).drop("n"))
+    return _counted(feed_pages, "page_no", "status_code").where(F.col("records") == 0).drop("records")
 
 
 def page_record_counts(feed_pages: DataFrame) -> DataFrame:
     """Every distinct page with the number of records that it yields."""
-    pages = feed_pages.dropDuplicates(["page_id"])
-    return pages.select("page_id", "dataset", "window_start",
-                        F.greatest(F.coalesce(F.size(page_records("body")), F.lit(0)), F.lit(0)).alias("records"))
+    return _counted(feed_pages)
 
 
 def feed_typed_records(extract: DataFrame) -> DataFrame:

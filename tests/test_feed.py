@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow as pa
+
 from abode.config import FEED_FIELDS
 from abode.plans import queries as q
 from abode.sources import feed
@@ -68,3 +70,14 @@ def test_window_violations_have_reasons(spark, sf001):
     v = q.feed_window_violations(spark, sf001)
     assert set(r.reason for r in v.select("reason").distinct().collect()) <= {
         "date_unparsed", "date_outside_window", "status_not_closed"}
+
+
+def test_pages_are_decoded_a_few_at_a_time():
+    # Made-up pages of two records each, handed over in one batch.
+    body = json.dumps({"value": [{"ListingKey": "1"}, {"ListingKey": "2"}]})
+    batch = pa.record_batch({"page_id": list(range(1000)), "body": [body] * 1000})
+    schema = pa.schema([("page_id", pa.int64()), ("record_no", pa.int32()), *((f, pa.string()) for f in FEED_FIELDS)])
+    parts = list(feed.decode_batches([batch], schema, feed.record_rows))
+    assert max(p.num_rows for p in parts) <= 2 * feed.PAGES < 100
+    rows = pa.Table.from_batches(parts).select(["page_id", "record_no", "ListingKey"]).to_pylist()
+    assert [tuple(r.values()) for r in rows] == [(p, k, str(k)) for p in range(1000) for k in (1, 2)]
