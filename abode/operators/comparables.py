@@ -7,10 +7,14 @@ sales it wants, however dense the data are.
 
 Many sales at one point (a large building) can't be told apart by distance, and the order of ties decides. Of those closed
 on one day only the lowest keys can be wanted, so the others are left out before the join.
+
+A listing meets many more sales than it keeps, so the join is divided by the number of rows, not by their size in bytes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ EARTH_RADIUS_KM = 6371.0
 SALE_FIELDS = ("ListingKey", "PropertySubType", "CloseDate", "Latitude", "Longitude", "ClosePrice", "LivingArea")
 #: Widths of the grid cells in degrees; a last search covers the whole area.
 CELL_SIZES = (0.0025, 0.01, 0.04, 0.16, 0.64, 2.56)
+#: Listings and sales that one task of the join takes, on average.
+TASK_LISTINGS, TASK_SALES = 10_000, 100_000
 
 
 def in_service_area() -> Column:
@@ -48,8 +54,9 @@ def comparable_candidates(sales: DataFrame, wanted: int) -> DataFrame:
             .withColumn("_row", F.row_number().over(rows)).where(F.col("_row") <= wanted).drop("_key", "_row"))
 
 
-def _search(listings: DataFrame, sales: DataFrame, size: float | None, days: int, wanted: int) -> DataFrame:
+def _search(listings: DataFrame, sales: DataFrame, size: float | None, days: int, wanted: int, tasks: int) -> DataFrame:
     """The nearest sales of each listing within the cells around it, and whether none outside can be nearer."""
+    place = ["PropertySubType", "_period", "_x", "_y"]
     period = lambda date: F.floor(F.datediff(date, F.lit("1970-01-01").cast("date")) / days)
     cell = lambda c: F.floor(F.col(c) / size) if size else F.lit(0).cast("long")
     around = lambda c: F.explode(F.sequence(cell(c) - 1, cell(c) + 1)) if size else cell(c)
@@ -59,7 +66,7 @@ def _search(listings: DataFrame, sales: DataFrame, size: float | None, days: int
     offered = sales.select(*[F.col(c).alias(f"sale_{c}") for c in SALE_FIELDS], F.col("PropertySubType"),
                            period(F.col("CloseDate")).alias("_period"), cell("Longitude").alias("_x"), cell("Latitude").alias("_y"))
     sold = F.col("sale_CloseDate")
-    pairs = asked.join(offered, ["PropertySubType", "_period", "_x", "_y"]).where(
+    pairs = asked.repartition(tasks, *place).join(offered.repartition(tasks, *place), place).where(
         (F.col("ListingKey") != F.col("sale_ListingKey")) & (sold < start) & (sold >= F.date_sub(start, days)))
     pairs = pairs.withColumn("km", great_circle_km(F.col("Latitude"), F.col("Longitude"), F.col("sale_Latitude"), F.col("sale_Longitude")))
     order = Window.partitionBy("ListingKey").orderBy("km", F.desc("sale_CloseDate"), "sale_ListingKey", "sale_ClosePrice",
@@ -88,13 +95,15 @@ def nearest_sales(listings: DataFrame, sales: DataFrame, space: Workspace, wante
     sales = space.write(comparable_candidates(sales, wanted), "comparables/sales")
     fields = ["ListingKey", "PropertySubType", "ListingContractDate", "Latitude", "Longitude"]
     open_ = listings.where(in_service_area() & F.col("PropertySubType").isNotNull()).select(*fields)
-    found = None
+    found, n_sales, n_open = None, sales.count(), open_.count()
     for k, size in enumerate([*cell_sizes, None]):
-        searched = space.write(_search(open_, sales, size, days, wanted), f"comparables/search-{k}")
+        tasks = max(1, math.ceil(n_open / TASK_LISTINGS), math.ceil(n_sales / TASK_SALES))
+        searched = space.write(_search(open_, sales, size, days, wanted, tasks), f"comparables/search-{k}")
         settled = searched.where("settled").select("ListingKey", "sales")
         found = settled if found is None else found.unionByName(settled)
         open_ = searched.where("not settled").select(*fields)
-        if open_.isEmpty():
+        n_open = open_.count()
+        if not n_open:
             break
     return found
 

@@ -9,6 +9,7 @@ from statistics import median
 
 import pytest
 
+from abode.operators import comparables
 from abode.operators.comparables import value_by_comparables
 from abode.plans import market
 from abode.plans.workspace import Workspace
@@ -78,3 +79,21 @@ def test_job_equals_all_pairs(spark, sf0001):
         "ListingKey", "PropertySubType", "CloseDate", "Latitude", "Longitude", "ClosePrice", "LivingArea").collect()
     assert current
     compare(market.comparable_sales(spark, sf0001), plain(map(tuple, current), map(tuple, sales)))
+
+
+def test_more_rows_are_joined_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "TASK_LISTINGS", 10)
+    search, tasks = comparables._search, []
+
+    def counted(*args):
+        tasks.append(args[-1])
+        return search(*args)
+
+    monkeypatch.setattr(comparables, "_search", counted)
+    # Made-up homes along a street, each sold and listed again under another key.
+    listings = [(f"L{k:02d}", "House", dt.date(2025, 6, 1), 34 + k / 1e4, -118.0, 1000.0) for k in range(60)]
+    sales = [(f"S{k:02d}", "House", dt.date(2025, 5, 1), 34 + k / 1e4, -118.0, 1e5 + k, 1000.0) for k in range(60)]
+    df = value_by_comparables(spark.createDataFrame(listings, LISTING), spark.createDataFrame(sales, SALE),
+                              Workspace(spark, name="test"))
+    assert {r.ListingKey: r.comparable_keys[0] for r in df.collect()} == {f"L{k:02d}": f"S{k:02d}" for k in range(60)}
+    assert tasks[0] == 6
