@@ -12,9 +12,11 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from abode.llm import (byte_bpe, exact_copies, language, packing, personal_data, quality, repeated_passages, sharding,
                        similar_sets, suffixes, token_counts)
+from abode.plans.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_tokens int, size string"
 
@@ -186,6 +188,23 @@ def test_copies_with_many_edits_of_their_own_are_linked(spark):
     assert {r["component_id"] for r in got.values()} == {0}
 
 
+def test_sets_stay_in_place_when_copies_are_left_out(spark):
+    """Made-up sets of which two are copies: too many to send all ids around, but the copies' ids are few."""
+    rows = [(k, 5, k % 2998, 0) for k in range(3000)]
+    prints = spark.createDataFrame(rows, "doc_id long, n_shingles long, f1 long, f2 long")
+    space = Workspace(spark, name="copies")
+    sets = space.write(prints.selectExpr("doc_id", "n_shingles as size"), "sets")
+    classes = space.write(prints.groupBy("f1").agg(F.min("doc_id").alias("first_id")), "classes")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        kept = similar_sets.one_of_each(sets, space.write(prints, "prints"), classes, space)
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(2998))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_packing_places_every_token_once(docs, empty, texts):
     from tokenizers import Tokenizer
     path = tokenizer("byte_bpe_50k.json")
